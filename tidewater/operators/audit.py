@@ -53,7 +53,10 @@ def batch_audit_record(
         F.sum("row_count").cast("bigint").alias("kafka_data_count"),
     ).where(F.col("kafka_data_count") > 0)
     now = F.lit(started_at).cast("timestamp")
-    return control_row.crossJoin(folded).select(
+    identity = control_row.select(
+        "_id", "topic_name", "product_grp", "raw_table_name", "raw_table_path"
+    )
+    return identity.crossJoin(folded).select(
         job_id_text(now).alias("job_id"),
         now.alias("job_start_time"),
         F.col("_id").alias("batch_ctrl_key"),

@@ -164,17 +164,19 @@ def control_cursor_rows(control: DataFrame, partitions: DataFrame) -> DataFrame:
     )
 
 
-def above_cursor(cursors: dict[int, int | None]) -> Column:
+def above_cursor(cursors: dict[int, int | None], offset: Column | None = None) -> Column:
     """Literal filter: offsets above each partition's consumed-through offset.
 
-    Partitions without a non-negative cursor keep every message.
+    Partitions without a non-negative cursor keep every message.  Being an
+    OR of literal ranges, it is pushed down to Parquet scans.
     """
+    offset = F.col("offset") if offset is None else offset
     bounded = {p: c for p, c in cursors.items() if c is not None and c >= 0}
     if not bounded:
         return F.lit(True)
     cond = ~F.col("partition").isin(list(bounded))
     for p, c in sorted(bounded.items()):
-        cond = cond | ((F.col("partition") == F.lit(p)) & (F.col("offset") > F.lit(c)))
+        cond = cond | ((F.col("partition") == F.lit(p)) & (offset > F.lit(c)))
     return cond
 
 

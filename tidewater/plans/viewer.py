@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.operators import control as ctl
 from tidewater.operators import envelope, viewer
 from tidewater.operators.offsets import start_dict
-from tidewater.sources.tables import read_table, table_path
+from tidewater.sources.tables import log_source, read_table
 from tidewater.sources import topics as topic_reads
-from tidewater.sources.topics import TopicSource, topic_scan
+from tidewater.sources.topics import topic_scan
 
 UTC = dt.timezone.utc
 
@@ -27,11 +27,6 @@ GROUP BY topic, `partition`
 """
 
 
-def log_source(tables_dir: str) -> TopicSource:
-    """The Parquet log export of a dataset folder as a topic source."""
-    return TopicSource(log_path=table_path(tables_dir, "topic_messages"))
-
-
 def topic_scan_full(spark: SparkSession, tables_dir: str, topic: str = "payments") -> DataFrame:
     """Every message of one topic, earliest to end, broker source schema."""
     return topic_scan(spark, log_source(tables_dir), topic)

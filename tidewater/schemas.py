@@ -41,6 +41,17 @@ RAW_STORE_DDL = (
     "processed_timestamp TIMESTAMP, offset_num BIGINT, topic STRING, processed_date DATE"
 )
 RAW_PARTITION_COLUMNS = ["topic", "processed_date"]
+RAW_STORE_COLUMNS = [
+    "key",
+    "value",
+    "partition",
+    "offset",
+    "timestamp",
+    "processed_timestamp",
+    "offset_num",
+    "topic",
+    "processed_date",
+]
 
 #: One control document per (topic, product group).
 CONTROL_DDL = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater import schemas
+from tidewater.sources.topics import TopicSource
 
 #: Declared schemas of the service's own tables; others are read as stored.
 _DECLARED = {
@@ -27,3 +28,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in _DECLARED:
         reader = reader.schema(_DECLARED[name])
     return reader.parquet(table_path(folder, name))
+
+
+def log_source(folder: str) -> TopicSource:
+    """The Parquet log export ``topic_messages`` of a dataset folder as a topic source."""
+    return TopicSource(log_path=table_path(folder, "topic_messages"))
