@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tidewater.operators.envelope import decode_envelope, stamp_processed
 from tidewater.operators.control import find_control
 from tidewater.operators.offsets import above_cursor, cursor_dict
-from tidewater.plans.ingest import read_batch, snapshot_path, stage_snapshot
+from tidewater.plans.ingest import read_batch, stage_snapshot
 from tidewater.sinks.control_store import ControlStore
 from tidewater.sinks.raw_table import RawTable
+from tidewater.sinks.storage import Storage
 from tidewater.sources.topics import TopicSource, read_log, topic_scan
 
 
@@ -48,7 +49,11 @@ def purge(raw: RawTable, as_of: dt.date, days: int | None = 15) -> DataFrame:
 
 
 def snapshot_batch(
-    spark: SparkSession, source: TopicSource, control: dict, every_row: bool = True
+    spark: SparkSession,
+    source: TopicSource,
+    control: dict,
+    every_row: bool = True,
+    storage: Storage = Storage(),
 ) -> DataFrame:
     """Freeze a control's batch in its staging copy and read it back.
 
@@ -63,7 +68,7 @@ def snapshot_batch(
         )
     else:
         batch = read_batch(spark, source, control)
-    return stage_snapshot(spark, batch, snapshot_path(control))
+    return stage_snapshot(spark, batch, storage.snapshot_path(control))
 
 
 def full_reload(

@@ -3,6 +3,7 @@
 from tidewater.sinks.control_store import ControlStore
 from tidewater.sinks.logs import AppendLog
 from tidewater.sinks.raw_table import RawTable
+from tidewater.sinks.storage import Storage
 from tidewater.sinks.topics import TopicSink, publish, published_per_topic
 from tidewater.sinks.versioned import VersionedTable
 
@@ -10,6 +11,7 @@ __all__ = [
     "AppendLog",
     "ControlStore",
     "RawTable",
+    "Storage",
     "TopicSink",
     "VersionedTable",
     "publish",
