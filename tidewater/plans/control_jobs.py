@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import audit as audit_ops
 from tidewater.operators import control as ctl
 from tidewater.operators.offsets import offset_ranges
-from tidewater.plans.ingest import commit_run, read_batch
+from tidewater.plans.ingest import collect_ranges, commit_run, read_batch
 from tidewater.schemas import AUDIT_DDL, CONTROL_COLUMNS
 from tidewater.session import run_folder
 from tidewater.sinks.control_store import ControlStore
@@ -38,7 +38,8 @@ def commit_batch(
     if control is None:
         raise ctl.ControlLookupError(f"no control document {control_id!r}")
     batch = read_batch(spark, source, control.asDict(recursive=True))
-    return commit_run(controls, control_id, offset_ranges(batch, F.col("offset")), now)
+    commit_run(controls, control_id, collect_ranges(spark, batch), now)
+    return controls.row(control_id)
 
 
 def seed_group(

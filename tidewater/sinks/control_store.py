@@ -31,6 +31,12 @@ class ControlStore:
     def row(self, control_id: str) -> DataFrame:
         return self.read().where(F.col("_id") == F.lit(control_id))
 
+    def frame(self, document: dict) -> DataFrame:
+        """A looked-up document as a one-row DataFrame (no second read)."""
+        return self.spark.createDataFrame(
+            [tuple(document.get(c) for c in CONTROL_COLUMNS)], CONTROL_DDL
+        )
+
     def save(self, documents: DataFrame) -> int:
         """Publish ``documents`` as the whole control table."""
         return self.table.write(documents.select(*CONTROL_COLUMNS))

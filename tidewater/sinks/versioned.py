@@ -3,22 +3,24 @@
 Overwriting a Parquet folder that the same job reads fails and empties it,
 and an overwrite that dies half way loses the old rows.  A
 :class:`VersionedTable` therefore writes each new state to a fresh folder
-``<root>/v=<n>`` and only then appends ``n`` to the table's version log
-``<root>/_versions``.  Readers take the highest logged version, so a
-failed write leaves the previous state current.  One writer per table is
-assumed; older versions are kept for audit and rollback.
+``<root>/v=<n>-<unique>`` and only then appends ``(n, folder)`` to the
+table's version log ``<root>/_versions``.  Readers take the latest logged
+version, so a failed write leaves the previous state current, and a folder
+left by a job that died before logging is never read.  One writer per table
+is assumed; older versions are kept for audit and rollback.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_LOG_DDL = "version BIGINT, committed_at TIMESTAMP, rows BIGINT"
+_LOG_DDL = "version BIGINT, path STRING, committed_at TIMESTAMP, rows BIGINT"
 
 
 def _missing(error: AnalysisException) -> bool:
@@ -33,50 +35,68 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._read_version: int | None = None
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_versions"
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v={version}"
-
-    def current_version(self) -> int | None:
-        """Highest committed version, or None when the table was never written."""
+    def _current(self) -> tuple[int, str] | None:
+        """(version, folder) of the latest logged version."""
         try:
-            row = self.spark.read.schema(_LOG_DDL).parquet(self.log_path).agg(
-                F.max("version").alias("v")
-            ).first()
+            row = (
+                self.spark.read.schema(_LOG_DDL)
+                .parquet(self.log_path)
+                .agg(F.max(F.struct("version", "committed_at", "path")).alias("v"))
+                .first()
+            )
         except AnalysisException as error:
             if _missing(error):
                 return None
             raise
-        return None if row is None or row["v"] is None else int(row["v"])
+        if row is None or row["v"] is None:
+            return None
+        return int(row["v"]["version"]), row["v"]["path"]
+
+    def current_version(self) -> int | None:
+        """Highest committed version, or None when the table was never written."""
+        current = self._current()
+        return None if current is None else current[0]
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
     def read(self) -> DataFrame:
         """The current state; an error if the table does not exist."""
-        version = self.current_version()
-        if version is None:
+        current = self._current()
+        if current is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
+        self._read_version, folder = current
         reader = self.spark.read
         if self.schema:
             reader = reader.schema(self.schema)
-        return reader.parquet(self.version_path(version))
+        return reader.parquet(folder)
 
     def write(self, rows: DataFrame) -> int:
         """Publish ``rows`` as the new state; returns the new version number.
 
-        The data folder must not exist yet (``errorifexists``), so a retried
-        or concurrent writer cannot clobber a published version.
+        The new version follows the one this object last read (optimistic
+        concurrency): if another writer published that version meanwhile,
+        this write fails instead of hiding it.  The row count is observed
+        during the write, not read back.
         """
-        version = (self.current_version() or 0) + 1
-        observed = rows.select(*(self.schema_columns() or rows.columns))
-        observed.write.mode("errorifexists").parquet(self.version_path(version))
-        count = self.spark.read.parquet(self.version_path(version)).count()
-        self._log(version, count)
+        base = self._read_version if self._read_version is not None else self.current_version()
+        version = (base or 0) + 1
+        folder = f"{self.root}/v={version}-{uuid.uuid4().hex[:12]}"
+        observation = Observation(f"rows_{uuid.uuid4().hex}")
+        observed = rows.select(*(self.schema_columns() or rows.columns)).observe(
+            observation, F.count(F.lit(1)).alias("rows")
+        )
+        observed.write.mode("errorifexists").parquet(folder)
+        if (self.current_version() or 0) >= version:
+            raise RuntimeError(f"{self.root}: version {version} was published by another writer")
+        self._log(version, folder, int(observation.get["rows"]))
+        self._read_version = version
         return version
 
     def append(self, rows: DataFrame) -> int:
@@ -85,20 +105,20 @@ class VersionedTable:
         An append only adds files and commits them at the end of the job, so
         a failed append leaves the current rows as they were.
         """
-        version = self.current_version()
-        if version is None:
+        current = self._current()
+        if current is None:
             return self.write(rows)
         rows.select(*(self.schema_columns() or rows.columns)).write.mode("append").parquet(
-            self.version_path(version)
+            current[1]
         )
-        return version
+        return current[0]
 
     def schema_columns(self) -> list[str] | None:
         if not self.schema:
             return None
         return [f.name for f in StructType.fromDDL(self.schema).fields]
 
-    def _log(self, version: int, rows: int) -> None:
+    def _log(self, version: int, folder: str, rows: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        entry = self.spark.createDataFrame([(version, now, rows)], _LOG_DDL)
+        entry = self.spark.createDataFrame([(version, folder, now, rows)], _LOG_DDL)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
