@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -151,3 +151,47 @@ def raw_reconciliation(audit: DataFrame, raw: DataFrame, block_bits: int = 16) -
         F.coalesce("found_in_raw", F.lit(0)).cast("bigint").alias("found_in_raw"),
         (F.col("kafka_data_count") - F.coalesce("found_in_raw", F.lit(0))).alias("difference"),
     )
+
+
+def range_continuity(audit: DataFrame) -> DataFrame:
+    """Overlaps and gaps between successive audited runs of a control partition.
+
+    Runs of one control and partition should cover adjacent offset ranges.
+    ``overlap`` means a run re-landed offsets an earlier run had reported
+    (typical after a run that failed before its audit row); ``gap`` means
+    offsets no audited run covers (a run without an audit row).  ``offsets``
+    is the size of the overlap or gap.  The window holds the audit history
+    of one control partition: one row per run, not per message.
+    """
+    runs = distinct_audit_rows(audit).select(
+        "batch_ctrl_key",
+        "job_id",
+        "job_start_time",
+        "till_offset",
+        F.explode("from_offset").alias("pkey", "from_offset"),
+    ).select(
+        "batch_ctrl_key",
+        "job_id",
+        "job_start_time",
+        F.col("pkey").try_cast("int").alias("partition"),
+        "from_offset",
+        F.try_element_at("till_offset", F.col("pkey")).alias("till_offset"),
+    )
+    order = Window.partitionBy("batch_ctrl_key", "partition").orderBy(
+        "job_start_time", "job_id", "from_offset", "till_offset"
+    )
+    paired = runs.withColumn("previous_till_offset", F.lag("till_offset").over(order))
+    expected = F.col("previous_till_offset") + 1
+    status = F.when(F.col("from_offset") < expected, F.lit("overlap")).when(
+        F.col("from_offset") > expected, F.lit("gap")
+    )
+    return paired.where(status.isNotNull()).select(
+        "batch_ctrl_key",
+        "partition",
+        "job_id",
+        "job_start_time",
+        "previous_till_offset",
+        "from_offset",
+        status.alias("status"),
+        F.abs(F.col("from_offset") - expected).alias("offsets"),
+    )

@@ -168,3 +168,33 @@ def downstream_lag(acks: DataFrame, raw: DataFrame, control: DataFrame) -> DataF
         "last_acked_at",
         F.coalesce("unacked_messages", F.lit(0)).cast("bigint").alias("unacked_messages"),
     )
+
+
+def cursor_resets(acks: DataFrame) -> DataFrame:
+    """Acknowledgements that move a consumer's cursor backwards.
+
+    Per control, consumer (stripped, lower case) and partition, acks with an
+    offset are taken in (acked_at, ack_id) order; a row is reported when its
+    offset is below the previous ack's.  The window holds one consumer
+    partition's acknowledgement history, one row per consumer run.
+    """
+    rows = acks.dropDuplicates(["ack_id"]).where(F.col("processed_offset").isNotNull()).select(
+        "control_id",
+        consumer_name(F.col("consumer")).alias("consumer"),
+        "partition",
+        "ack_id",
+        "acked_at",
+        "processed_offset",
+    )
+    order = Window.partitionBy("control_id", "consumer", "partition").orderBy("acked_at", "ack_id")
+    paired = rows.withColumn("previous_offset", F.lag("processed_offset").over(order))
+    return paired.where(F.col("processed_offset") < F.col("previous_offset")).select(
+        "control_id",
+        "consumer",
+        "partition",
+        "ack_id",
+        "acked_at",
+        "previous_offset",
+        "processed_offset",
+        (F.col("previous_offset") - F.col("processed_offset")).alias("moved_back"),
+    )

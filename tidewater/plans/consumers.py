@@ -50,3 +50,8 @@ def downstream_consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "raw_landing"),
         read_table(spark, tables_dir, "offset_control"),
     )
+
+
+def ack_cursor_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acknowledgements that moved a consumer's cursor backwards."""
+    return consumers.cursor_resets(read_table(spark, tables_dir, "consumer_acks"))

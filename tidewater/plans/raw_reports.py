@@ -55,3 +55,18 @@ def offset_maps(
     """Commit record per topic of the raw table taken as one batch."""
     ranges = offsets.offset_ranges(read_table(spark, tables_dir, "raw_landing"))
     return offsets.offset_maps(ranges, product_group, now)
+
+
+def audit_range_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overlapping or missing offset ranges between successive audited runs."""
+    return audit.range_continuity(read_table(spark, tables_dir, "audit_runs"))
+
+
+def retention_preview(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = dt.date(2026, 11, 1),
+    days: int | None = 15,
+) -> DataFrame:
+    """Rows per topic and processing date that a purge would delete."""
+    return raw.retention_preview(read_table(spark, tables_dir, "raw_landing"), as_of, days)

@@ -38,8 +38,12 @@ class ControlStore:
         )
 
     def save(self, documents: DataFrame) -> int:
-        """Publish ``documents`` as the whole control table."""
-        return self.table.write(documents.select(*CONTROL_COLUMNS))
+        """Publish ``documents`` as the whole control table.
+
+        The table holds one row per topic and group, so it is written as a
+        single file rather than one small file per shuffle partition.
+        """
+        return self.table.write(documents.select(*CONTROL_COLUMNS).coalesce(1))
 
     def replace(self, documents: DataFrame) -> int:
         """Replace whole documents by ``_id`` and insert new ones."""

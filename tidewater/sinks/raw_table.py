@@ -108,10 +108,16 @@ class RawTable:
         return self.stored().select(*RAW_COLUMNS)
 
     def exists(self) -> bool:
+        """True when the table's location exists (registered or not)."""
+        if self.is_registered():
+            return True
         try:
-            self.spark.read.parquet(self.path).schema
-        except AnalysisException:
-            return False
+            self.spark.read.schema(RAW_STORE_DDL).parquet(self.path)
+        except AnalysisException as error:
+            text = str(error)
+            if "PATH_NOT_FOUND" in text or "Path does not exist" in text:
+                return False
+            raise
         return True
 
     # -- writing -----------------------------------------------------------
