@@ -50,17 +50,19 @@ def hot_keys(messages: DataFrame, top: int = 5, shards: int = 64) -> DataFrame:
     distinct = messages.select(*MESSAGE_KEY, "key").dropDuplicates(MESSAGE_KEY)
     per_key = distinct.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
     totals = per_key.groupBy("topic").agg(F.sum("messages").alias("topic_messages"))
-    order = [F.col("messages").desc(), F.col("key").asc()]
+    # The null key sorts after every real key and is dropped after ranking,
+    # so both branches share one per-key aggregation.
+    order = [F.col("key").isNull().asc(), F.col("messages").desc(), F.col("key").asc()]
     shard_rank = Window.partitionBy("topic", "shard").orderBy(*order)
     candidates = (
-        per_key.where(F.col("key").isNotNull())
-        .withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
+        per_key.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
         .withColumn("shard_rank", F.row_number().over(shard_rank))
         .where(F.col("shard_rank") <= top)
     )
     topic_rank = Window.partitionBy("topic").orderBy(*order)
-    ranked = candidates.withColumn("rank", F.row_number().over(topic_rank)).where(
-        F.col("rank") <= top
+    ranked = (
+        candidates.withColumn("rank", F.row_number().over(topic_rank))
+        .where((F.col("rank") <= top) & F.col("key").isNotNull())
     )
     return ranked.join(totals, "topic").select(
         "topic",

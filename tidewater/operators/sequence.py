@@ -28,9 +28,18 @@ _BLOCK = ["topic", "partition", "block"]
 
 
 def _blocked_positions(messages: DataFrame, columns: list[str], block_bits: int) -> DataFrame:
-    """Distinct log positions with ``columns``, partitioned by block."""
+    """Distinct log positions with ``columns``, partitioned by block.
+
+    The explicit null filters make every branch built on these rows plan the
+    same scan and exchange, so Spark reuses one shuffle for all of them.
+    """
     keep = list(dict.fromkeys(["topic", "partition", "offset", *columns]))
-    rows = messages.select(*keep).withColumn("block", F.shiftright(F.col("offset"), block_bits))
+    rows = (
+        messages.select(*keep)
+        .where(F.col("topic").isNotNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull())
+        .withColumn("block", F.shiftright(F.col("offset"), block_bits))
+        .where(F.col("block").isNotNull())
+    )
     return rows.repartition(*_BLOCK).dropDuplicates([*_BLOCK, "offset"])
 
 
