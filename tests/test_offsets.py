@@ -141,3 +141,11 @@ def test_expired_cursors(spark):
     log = messages(spark, [("t", 0, 10), ("t", 0, 11), ("t", 1, 0), ("t", 2, 4)])
     got = [tuple(r) for r in offsets.expired_cursors(control, log).collect()]
     assert got == [("t_g", 0, 6, 10, 4)]
+
+
+def test_latest_messages_with_repeated_copies(spark):
+    rows = [("t", 0, 7), ("t", 0, 7), ("t", 0, 7), ("t", 1, 7), ("t", 1, 5), ("t", 2, 6), ("t", 2, 6)]
+    log = messages(spark, rows)
+    got = [(r["rank"], r["partition"], r["offset"]) for r in latest_messages(log, 3).orderBy("rank").collect()]
+    assert got == [(1, "0", "7"), (2, "1", "7"), (3, "2", "6")]
+    assert latest_messages(log, 10).count() == 4

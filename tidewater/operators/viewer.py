@@ -14,14 +14,22 @@ def latest_messages(messages: DataFrame, n: int = 20, text_order: bool = False)
     Offsets compare as numbers by default; ``text_order`` compares their
     decimal text character by character instead, so ``999`` ranks above
     ``2624``.  Ties go to the smaller partition.  ``rank`` 1 is the first.
-    The ordering plus limit plans as a distributed top-k
-    (``TakeOrderedAndProject``); only ``n`` rows reach the final ranking.
+
+    ``messages`` may hold repeated copies of a message (an exported log):
+    copies share their (offset, partition) and so their dense rank, so
+    ``dense_rank() <= n`` keeps exactly the top ``n`` positions.  Spark
+    evaluates that filter as a per-task group limit before the single
+    final ranking, so no de-duplication shuffle of the topic is needed.
     """
     order_key = F.col("offset").cast("string") if text_order else F.col("offset")
-    order = [F.col("_order").desc(), F.col("partition").asc()]
-    top = messages.withColumn("_order", order_key).orderBy(*order).limit(n)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return decode_envelope_strings(ranked, keep=["rank"]).select(
+    ordering = Window.orderBy(F.col("_order").desc(), F.col("partition").asc())
+    top = (
+        messages.withColumn("_order", order_key)
+        .withColumn("rank", F.dense_rank().over(ordering).cast("int"))
+        .where(F.col("rank") <= n)
+        .dropDuplicates(["rank"])
+    )
+    return decode_envelope_strings(top, keep=["rank"]).select(
         "rank", "key", "value", "topic", "partition", "offset", "timestamp"
     )
 

@@ -11,7 +11,7 @@ from tidewater.operators import envelope, viewer
 from tidewater.operators.offsets import start_dict
 from tidewater.sources.tables import log_source, read_table
 from tidewater.sources import topics as topic_reads
-from tidewater.sources.topics import topic_scan
+from tidewater.sources.topics import topic_rows, topic_scan
 
 UTC = dt.timezone.utc
 
@@ -75,7 +75,7 @@ def latest_messages(
     spark: SparkSession, tables_dir: str, topic: str = "orders_eu", n: int = 20
 ) -> DataFrame:
     """The newest ``n`` messages of a topic, offsets ordered as numbers."""
-    return viewer.latest_messages(topic_scan(spark, log_source(tables_dir), topic), n)
+    return viewer.latest_messages(topic_rows(spark, log_source(tables_dir), topic), n)
 
 
 def latest_messages_text_order(
@@ -83,7 +83,7 @@ def latest_messages_text_order(
 ) -> DataFrame:
     """The newest ``n`` messages of a topic, offsets ordered as text."""
     return viewer.latest_messages(
-        topic_scan(spark, log_source(tables_dir), topic), n, text_order=True
+        topic_rows(spark, log_source(tables_dir), topic), n, text_order=True
     )
 
 

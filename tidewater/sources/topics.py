@@ -87,6 +87,13 @@ def topic_scan(spark: SparkSession, source: TopicSource, topic: str) -> DataFram
     return distinct_messages(read_log(spark, source).where(F.col("topic") == F.lit(topic)))
 
 
+def topic_rows(spark: SparkSession, source: TopicSource, topic: str) -> DataFrame:
+    """Every row of one topic as delivered, repeated copies of an export included."""
+    if source.is_broker:
+        return _broker_reader(spark, source, topic, "earliest", False)
+    return read_log(spark, source).where(F.col("topic") == F.lit(topic))
+
+
 def start_predicate(starts: Mapping[int, int] | None, offset: Column | None = None) -> Column:
     """Filter for ``offset >= start`` per partition, as plain literals.
 
