@@ -33,7 +33,7 @@ def latest_acks(acks: DataFrame, with_offset_only: bool = True) -> DataFrame:
     With ``with_offset_only`` acks without an offset are ignored.  The pick
     is a max over a struct, so it partially aggregates.
     """
-    rows = acks.dropDuplicates(["ack_id"])
+    rows = acks.distinct()
     if with_offset_only:
         rows = rows.where(F.col("processed_offset").isNotNull())
     return (
@@ -135,7 +135,7 @@ def downstream_lag(acks: DataFrame, raw: DataFrame, control: DataFrame) -> DataF
     partition, which number consumers per partition.
     """
     seen = (
-        acks.dropDuplicates(["ack_id"])
+        acks.distinct()
         .select("control_id", consumer_name(F.col("consumer")).alias("consumer"), "partition")
         .distinct()
     )
@@ -178,7 +178,7 @@ def cursor_resets(acks: DataFrame) -> DataFrame:
     offset is below the previous ack's.  The window holds one consumer
     partition's acknowledgement history, one row per consumer run.
     """
-    rows = acks.dropDuplicates(["ack_id"]).where(F.col("processed_offset").isNotNull()).select(
+    rows = acks.distinct().where(F.col("processed_offset").isNotNull()).select(
         "control_id",
         consumer_name(F.col("consumer")).alias("consumer"),
         "partition",

@@ -74,7 +74,7 @@ def parse_updates(updates: DataFrame) -> DataFrame:
     field names) and ``u`` (the typed fields of the collection).  Rows that
     share an ``upd_seq`` are copies and are kept once.
     """
-    parsed = updates.dropDuplicates(["upd_seq"]).withColumn(
+    parsed = updates.distinct().withColumn(
         "ok", F.coalesce(json_object_text(F.col("doc")), F.lit(False))
     )
     return parsed.withColumn(

@@ -3,7 +3,8 @@
 All inputs are logs with the broker source schema.  Wherever a report needs
 distinct messages, the columns are narrowed to what the report uses before
 the de-duplication shuffle, so a 20 KB payload never travels when only its
-length is needed.  Keyed aggregations rely on Spark's map-side partial
+length is needed.  Repeated rows of a log are identical copies, so the
+de-duplication is a plain ``distinct`` (a hash aggregation).  Keyed aggregations rely on Spark's map-side partial
 aggregation, so a hot key (one device can hold a tenth of a topic) is
 collapsed inside each map task before the shuffle.
 """
@@ -29,7 +30,7 @@ def daily_volume(messages: DataFrame) -> DataFrame:
         utc_date("timestamp").alias("day"),
         F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint").alias("value_bytes"),
         F.col("value").isNull().cast("int").alias("tombstone"),
-    ).dropDuplicates(MESSAGE_KEY)
+    ).distinct()
     return rows.groupBy("topic", "day").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("key").alias("distinct_keys"),
@@ -47,7 +48,7 @@ def hot_keys(messages: DataFrame, top: int = 5, shards: int = 64) -> DataFrame:
     candidates (at most ``shards * top`` per topic).  Ties go to the smaller
     key bytes.  Null keys count in the topic total but are not ranked.
     """
-    distinct = messages.select(*MESSAGE_KEY, "key").dropDuplicates(MESSAGE_KEY)
+    distinct = messages.select(*MESSAGE_KEY, "key").distinct()
     per_key = distinct.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
     totals = per_key.groupBy("topic").agg(F.sum("messages").alias("topic_messages"))
     # The null key sorts after every real key and is dropped after ranking,
@@ -112,9 +113,7 @@ def classify_payloads(messages: DataFrame) -> DataFrame:
 
     The original ``value`` bytes are kept so invalid rows can be quarantined.
     """
-    distinct = messages.select(*MESSAGE_KEY, "key", "value", "timestamp").dropDuplicates(
-        MESSAGE_KEY
-    )
+    distinct = messages.select(*MESSAGE_KEY, "key", "value", "timestamp").distinct()
     return distinct.withColumn("c", payload_classification(F.col("value"))).select(
         *MESSAGE_KEY,
         "key",
@@ -136,7 +135,7 @@ def key_variants(messages: DataFrame) -> DataFrame:
     distinct = (
         messages.where(F.col("key").isNotNull())
         .select(*MESSAGE_KEY, "key")
-        .dropDuplicates(MESSAGE_KEY)
+        .distinct()
     )
     per_raw = distinct.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n"))
     return (

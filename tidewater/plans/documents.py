@@ -74,7 +74,7 @@ def document_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame
     per-row schemas inside the aggregation (partial aggregation, no rows
     collected).  Rows whose text is not JSON are counted as ``malformed``.
     """
-    updates = read_table(spark, tables_dir, "doc_updates").dropDuplicates(["upd_seq"])
+    updates = read_table(spark, tables_dir, "doc_updates").distinct()
     from_updates = updates.select(
         F.lit("doc_updates").alias("source"), F.try_parse_json("doc").alias("v")
     )

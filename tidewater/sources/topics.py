@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.schemas import MESSAGE_COLUMNS, MESSAGE_DDL, MESSAGE_KEY
+from tidewater.schemas import MESSAGE_COLUMNS, MESSAGE_DDL
 
 #: Start offset meaning "the first message still in the log".
 EARLIEST = -2
@@ -54,11 +54,13 @@ def read_log(spark: SparkSession, source: TopicSource) -> DataFrame:
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per log position (topic, partition, offset).
 
-    Repeated rows of an exported log are identical copies, so keeping any
-    one of them is exact.  Narrow the columns before calling this: the
+    Repeated rows of an exported log are identical copies, so removing
+    duplicate rows is exact; a plain ``distinct`` runs as a hash aggregation
+    (keeping "any one row per key" would force a sort-based aggregation once
+    payload bytes ride along).  Narrow the columns before calling this: the
     de-duplication shuffles whatever columns are left.
     """
-    return messages.dropDuplicates(MESSAGE_KEY)
+    return messages.distinct()
 
 
 def _broker_reader(spark: SparkSession, source: TopicSource, topic: str, starting: str,
