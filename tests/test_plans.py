@@ -101,3 +101,23 @@ def test_ordered_scans_shuffle_the_log_once(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("FileScan parquet") == 1
     assert "ReusedExchange" in plan
+
+
+def test_registered_raw_table_prunes_in_the_catalog(spark, scratch):
+    raw = RawTable(spark, f"{scratch}/raw", f"raw_{uuid.uuid4().hex[:8]}.landing")
+    stamp = dt.datetime(2026, 10, 1, tzinfo=UTC)
+    raw.append(
+        spark.createDataFrame(
+            [("k", "v", t, 0, str(o), "x", stamp + dt.timedelta(days=o)) for t in ("a", "b") for o in range(3)],
+            RAW_DDL,
+        )
+    )
+    raw.register()
+    df = raw.stored().where((F.col("topic") == "a") & (F.col("processed_date") > dt.date(2026, 10, 1)))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = physical(df)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "PartitionFilters: [" in plan and "processed_date" in plan.split("PartitionFilters: [")[1]
+    assert sorted(r["offset"] for r in df.collect()) == ["1", "2"]

@@ -91,8 +91,13 @@ class RawTable:
         """Stored rows with ``offset_num`` and the partition columns.
 
         Filters on ``topic`` and ``processed_date`` prune directories;
-        filters on ``offset_num`` reach Parquet row-group statistics.
+        filters on ``offset_num`` reach Parquet row-group statistics.  A
+        registered table is read through the catalog, which prunes
+        partitions before any file is listed; an unregistered one is read by
+        path.
         """
+        if self.is_registered():
+            return self.spark.table(self.store_name).select(*_STORE_COLUMNS)
         try:
             return self.spark.read.schema(RAW_STORE_DDL).option("basePath", self.path).parquet(
                 self.path
