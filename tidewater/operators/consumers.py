@@ -154,8 +154,10 @@ def downstream_lag(acks: DataFrame, raw: DataFrame, control: DataFrame) -> DataF
         .select("topic", "partition", "offset_num")
         .distinct()
     )
+    # One cursor row per consumer partition: broadcast after a size check so a
+    # hot topic partition never meets a shuffle join keyed on (topic, partition).
     pending = (
-        messages.join(cursors.where(F.col("topic").isNotNull()), ["topic", "partition"])
+        messages.join(small_side(cursors.where(F.col("topic").isNotNull())), ["topic", "partition"])
         .where(F.col("acked_offset").isNull() | (F.col("offset_num") > F.col("acked_offset")))
         .groupBy("control_id", "consumer", "partition")
         .agg(F.count(F.lit(1)).alias("unacked_messages"))

@@ -146,3 +146,24 @@ def key_variants(messages: DataFrame) -> DataFrame:
         )
         .where(F.col("variants") >= 2)
     )
+
+
+def partition_skew(messages: DataFrame) -> DataFrame:
+    """Distinct messages per topic partition, with its share of the topic and
+    its ratio to the topic's mean partition (1.0 means perfectly even)."""
+    per_partition = (
+        messages.select(*MESSAGE_KEY)
+        .distinct()
+        .groupBy("topic", "partition")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+    totals = per_partition.groupBy("topic").agg(
+        F.sum("messages").alias("topic_messages"), F.count(F.lit(1)).alias("partitions")
+    )
+    return per_partition.join(totals, "topic").select(
+        "topic",
+        "partition",
+        "messages",
+        (F.col("messages") / F.col("topic_messages")).alias("share"),
+        (F.col("messages") * F.col("partitions") / F.col("topic_messages")).alias("to_mean"),
+    )

@@ -101,3 +101,8 @@ def ingest_backfill_runs(
     """
     log = _log(spark, tables_dir).where(F.col("topic") == F.lit(topic))
     return sequence.backfill_schedule(log, first_run, runs, interval)
+
+
+def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How evenly each topic's messages spread over its partitions."""
+    return reports.partition_skew(_log(spark, tables_dir))
