@@ -59,17 +59,6 @@ def control_problems(control: DataFrame) -> DataFrame:
     return control.select("_id", F.explode(found).alias("problem"))
 
 
-def ingest_ready(control: DataFrame) -> F.Column:
-    """True when a control has what the ingest needs to run."""
-    return ~(
-        is_blank(F.col("topic_name"))
-        | is_blank(F.col("product_grp"))
-        | is_blank(F.col("brokers"))
-        | ~table_name_ok(F.col("raw_table_name"))
-        | is_blank(F.col("raw_table_path"))
-    )
-
-
 def find_control(control: DataFrame, topic: str, group: str) -> DataFrame:
     """The control whose ``topic_name`` and ``product_grp`` equal the arguments.
 

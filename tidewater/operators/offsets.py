@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.maps import cursor_value
 from tidewater.functions.text import offset_number
 from tidewater.operators.sizing import small_side
 
@@ -149,21 +148,6 @@ def resume_offsets_legacy(control: DataFrame) -> DataFrame:
     )
 
 
-def control_cursor_rows(control: DataFrame, partitions: DataFrame) -> DataFrame:
-    """Pair controls with the log partitions of their topic and the cursor there.
-
-    ``partitions`` has (topic, partition).  ``cursor`` is the consumed-through
-    offset, null when nothing was consumed (negative, missing or null map).
-    """
-    ctl = small_side(control.select("_id", "topic_name", "till_offset"))
-    return ctl.join(partitions, ctl["topic_name"] == partitions["topic"]).select(
-        "_id",
-        "topic",
-        "partition",
-        cursor_value(F.col("till_offset"), F.col("partition")).alias("cursor"),
-    )
-
-
 def above_cursor(cursors: dict[int, int | None], offset: Column | None = None) -> Column:
     """Literal filter: offsets above each partition's consumed-through offset.
 

@@ -7,8 +7,6 @@ struct with a field named ``0`` instead of a map.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
 #: Message as the broker source delivers it.
 MESSAGE_DDL = (
     "key BINARY, value BINARY, topic STRING, `partition` INT, `offset` BIGINT, "
@@ -134,8 +132,3 @@ DOCUMENT_UPDATE_DDL = "_id STRING, title STRING, description STRING, tags ARRAY<
 
 #: Outgoing envelope.
 ENVELOPE_DDL = "topic STRING, key STRING, value STRING"
-
-
-def struct_type(ddl: str) -> StructType:
-    """Parse a DDL column list into a ``StructType``."""
-    return StructType.fromDDL(ddl)
