@@ -36,13 +36,21 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self._read_version: int | None = None
+        self._known: tuple[int, str] | None = None
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_versions"
 
-    def _current(self) -> tuple[int, str] | None:
-        """(version, folder) of the latest logged version."""
+    def _current(self, refresh: bool = False) -> tuple[int, str] | None:
+        """(version, folder) of the latest logged version.
+
+        The answer is remembered until this object writes; with one writer
+        per table nothing else changes it, and every write re-reads the log
+        to detect a writer that published meanwhile.
+        """
+        if self._known is not None and not refresh:
+            return self._known
         try:
             row = (
                 self.spark.read.schema(_LOG_DDL)
@@ -56,11 +64,12 @@ class VersionedTable:
             raise
         if row is None or row["v"] is None:
             return None
-        return int(row["v"]["version"]), row["v"]["path"]
+        self._known = (int(row["v"]["version"]), row["v"]["path"])
+        return self._known
 
-    def current_version(self) -> int | None:
+    def current_version(self, refresh: bool = False) -> int | None:
         """Highest committed version, or None when the table was never written."""
-        current = self._current()
+        current = self._current(refresh)
         return None if current is None else current[0]
 
     def exists(self) -> bool:
@@ -93,10 +102,11 @@ class VersionedTable:
             observation, F.count(F.lit(1)).alias("rows")
         )
         observed.write.mode("errorifexists").parquet(folder)
-        if (self.current_version() or 0) >= version:
+        if (self.current_version(refresh=True) or 0) >= version:
             raise RuntimeError(f"{self.root}: version {version} was published by another writer")
         self._log(version, folder, int(observation.get["rows"]))
         self._read_version = version
+        self._known = (version, folder)
         return version
 
     def append(self, rows: DataFrame) -> int:
