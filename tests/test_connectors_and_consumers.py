@@ -138,3 +138,17 @@ def test_export_refuses_an_existing_folder(spark, scratch):
         export_parquet(table.union(table), f"{scratch}/out")
     assert spark.read.parquet(f"{scratch}/out").count() == 1
     assert str(spark.read.parquet(f"{scratch}/out").schema["salary"].dataType) == "DecimalType(12,2)"
+
+
+def test_default_consumer_acknowledges_into_the_control(spark, scratch):
+    from tidewater.sinks import ControlStore
+
+    store = ControlStore(spark, f"{scratch}/control")
+    store.save(control_frame(spark, {"0": 4, "1": 9}, {"0": 1, "7": 3}))
+    raw = raw_frame(spark)
+    now = dt.datetime(2026, 10, 3, tzinfo=UTC)
+    after = consume.acknowledge_default(spark, store, raw, "t_ETL", now).first()
+    assert after["last_processed_offset"] == {"0": 4, "7": 3}
+    assert after["processed_update_timestamp"] == now.replace(tzinfo=None)
+    assert after["till_offset"] == {"0": 4, "1": 9}
+    assert consumer_read(store.read(), None, raw, "t_ETL", None).count() == 0

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tidewater.functions.maps import name_value_pairs
 from tidewater.functions.text import job_id_text
 from tidewater.operators import consumers
+from tidewater.operators.offsets import merge_cursor_maps
 from tidewater.plans.consumers import consumer_read
 from tidewater.session import ensure_checkpoint_dir
+from tidewater.sinks.control_store import ControlStore
 from tidewater.sinks.logs import AppendLog
 
 
@@ -91,3 +93,38 @@ def workflow_run(
     audit_log.append(entry)
     return audit_log.read().where(F.col("job_start_time") == stamp)
 
+
+
+def acknowledge_default(
+    spark: SparkSession,
+    controls: ControlStore,
+    raw: DataFrame,
+    control_id: str,
+    now: dt.datetime,
+) -> DataFrame:
+    """Acknowledge what the default consumer has read.
+
+    The default consumer's cursor is the control document's
+    ``last_processed_offset``.  The highest offset read per partition is
+    merged into it (a cursor never moves back) and
+    ``processed_update_timestamp`` is set; no other field changes.  Returns
+    the control document afterwards.
+    """
+    read = consumer_read(controls.read(), None, raw, control_id, None)
+    ranges = read.groupBy("partition").agg(
+        F.max(F.col("offset").try_cast("bigint")).alias("till_offset")
+    ).collect()
+    if not ranges:
+        return controls.row(control_id)
+    new = {str(r["partition"]): r["till_offset"] for r in ranges}
+    current = controls.row(control_id)
+    update = current.select(
+        "_id",
+        merge_cursor_maps(
+            F.col("last_processed_offset"),
+            F.create_map(*[x for k, v in sorted(new.items()) for x in (F.lit(k), F.lit(v).cast("bigint"))]),
+        ).alias("last_processed_offset"),
+        F.lit(now).cast("timestamp").alias("processed_update_timestamp"),
+    )
+    controls.merge(update)
+    return controls.row(control_id)
