@@ -158,3 +158,20 @@ def test_publish_counts_what_was_sent(spark, scratch):
     with pytest.raises(Exception):
         publish(broken, TopicSink(path=f"{scratch}/never"))
     assert not os.path.exists(f"{scratch}/never/_SUCCESS")
+
+
+def test_invalid_retention_skips_the_purge(spark, scratch):
+    log = f"{scratch}/log"
+    write_log(spark, log, [message(0, o, o) for o in range(3)])
+    store = ControlStore(spark, f"{scratch}/control")
+    doc = ("orders_ETL", "orders", "ETL", None, None, "broker:9092", "raw.landing",
+           "/lake/raw/landing", 0, None, None, None)
+    store.save(spark.createDataFrame([doc], CONTROL_DDL))
+    storage = Storage(root=f"{scratch}/lake", database_suffix=uuid.uuid4().hex[:8])
+    raw = storage.raw_table(spark, store.lookup("orders", "ETL"))
+    old = dt.datetime(2026, 9, 1, tzinfo=UTC)
+    raw.append(spark.createDataFrame([("k", "v", "orders", 5, "0", "x", old)], RAW_DDL))
+    run = ingest.ingest_topic(spark, TopicSource(log_path=log), store, "orders", "ETL",
+                              dt.datetime(2026, 10, 2, tzinfo=UTC), storage=storage)
+    assert run.rows_landed == 3
+    assert raw.rows().where("`partition` = 5").count() == 1

@@ -33,8 +33,8 @@ def table_name_ok(name: F.Column) -> F.Column:
     return F.coalesce(name.rlike(r"^[^.]+\.[^.]+$"), F.lit(False))
 
 
-def control_problems(control: DataFrame) -> DataFrame:
-    """One row per control ``_id`` and problem found; clean controls give none."""
+def problem_codes() -> F.Column:
+    """Array of the problem codes of a control document row (empty when clean)."""
     key = F.concat(F.col("topic_name"), F.lit("_"), F.col("product_grp"))
     checks = [
         ("blank_topic", is_blank(F.col("topic_name"))),
@@ -55,8 +55,12 @@ def control_problems(control: DataFrame) -> DataFrame:
             ),
         ),
     ]
-    found = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks]))
-    return control.select("_id", F.explode(found).alias("problem"))
+    return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks]))
+
+
+def control_problems(control: DataFrame) -> DataFrame:
+    """One row per control ``_id`` and problem found; clean controls give none."""
+    return control.select("_id", F.explode(problem_codes()).alias("problem"))
 
 
 def find_control(control: DataFrame, topic: str, group: str) -> DataFrame:
@@ -68,9 +72,16 @@ def find_control(control: DataFrame, topic: str, group: str) -> DataFrame:
     return control.where((F.col("topic_name") == F.lit(topic)) & (F.col("product_grp") == F.lit(group)))
 
 
-def lookup_control(control: DataFrame, topic: str, group: str) -> dict:
-    """The single matching control document as a dict; error if none or several."""
-    rows = find_control(control, topic, group).limit(2).collect()
+def lookup_control(control: DataFrame, topic: str, group: str, with_problems: bool = False) -> dict:
+    """The single matching control document as a dict; error if none or several.
+
+    With ``with_problems`` the dict also carries ``_problems``, the document's
+    problem codes, computed in the same query.
+    """
+    matched = find_control(control, topic, group)
+    if with_problems:
+        matched = matched.withColumn("_problems", problem_codes())
+    rows = matched.limit(2).collect()
     if len(rows) != 1:
         raise ControlLookupError(
             f"{len(rows) or 'no'} control documents for topic {topic!r} and group {group!r}"

@@ -24,9 +24,9 @@ class ControlStore:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def lookup(self, topic: str, group: str) -> dict:
+    def lookup(self, topic: str, group: str, with_problems: bool = False) -> dict:
         """The single document of ``topic`` and ``group``; error if none or several."""
-        return ctl.lookup_control(self.read(), topic, group)
+        return ctl.lookup_control(self.read(), topic, group, with_problems)
 
     def row(self, control_id: str) -> DataFrame:
         return self.read().where(F.col("_id") == F.lit(control_id))
