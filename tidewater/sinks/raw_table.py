@@ -210,16 +210,27 @@ class RawTable:
             )
         return found
 
-    def _overwrite_partition(self, topic: str, day: dt.date) -> None:
-        """Remove every row of one (topic, date) partition, files included."""
-        empty = self.spark.createDataFrame([], RAW_STORE_DDL).select(*_DATA_COLUMNS)
+    def _spec(self, topic: str, day: dt.date) -> str:
+        return f"topic = {_quote_text(topic)}, processed_date = DATE '{day.isoformat()}'"
+
+    def _remove_partitions(self, expired: list[tuple[str, dt.date]]) -> None:
+        """Remove every row of the given (topic, date) partitions, files included.
+
+        Each partition is overwritten with no rows (Spark deletes its files);
+        then one catalog statement drops them all.
+        """
+        if not expired:
+            return
         view = "tidewater_no_rows"
-        empty.createOrReplaceTempView(view)
-        spec = f"topic = {_quote_text(topic)}, processed_date = DATE '{day.isoformat()}'"
+        self.spark.createDataFrame([], RAW_STORE_DDL).select(*_DATA_COLUMNS).createOrReplaceTempView(view)
         store = _quote_ident(self.store_name)
         with _static_overwrite(self.spark):
-            self.spark.sql(f"INSERT OVERWRITE TABLE {store} PARTITION ({spec}) SELECT * FROM {view}")
-        self.spark.sql(f"ALTER TABLE {store} DROP IF EXISTS PARTITION ({spec})")
+            for topic, day in expired:
+                self.spark.sql(
+                    f"INSERT OVERWRITE TABLE {store} PARTITION ({self._spec(topic, day)}) SELECT * FROM {view}"
+                )
+        specs = ", ".join(f"PARTITION ({self._spec(topic, day)})" for topic, day in expired)
+        self.spark.sql(f"ALTER TABLE {store} DROP IF EXISTS {specs}")
 
     def purge(self, as_of: dt.date, days: int | None, topics: list[str] | None = None) -> int:
         """Delete rows whose processing date is on or before ``as_of - days``.
@@ -240,8 +251,7 @@ class RawTable:
             if topic is not None and day is not None and day <= cutoff
             and (topics is None or topic in topics)
         ]
-        for topic, day in expired:
-            self._overwrite_partition(topic, day)
+        self._remove_partitions(expired)
         return len(expired)
 
     def replace_topic(self, topic: str, rows: DataFrame) -> None:
