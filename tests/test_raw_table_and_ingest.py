@@ -175,3 +175,34 @@ def test_invalid_retention_skips_the_purge(spark, scratch):
                               dt.datetime(2026, 10, 2, tzinfo=UTC), storage=storage)
     assert run.rows_landed == 3
     assert raw.rows().where("`partition` = 5").count() == 1
+
+
+def test_group_ingest_batches_controls_sharing_a_raw_table(spark, scratch):
+    log = f"{scratch}/log"
+    rows = [message(0, o, o) for o in range(4)]
+    rows += [(b"k", b"{}", "payments", 0, o, dt.datetime(2026, 10, 1, tzinfo=UTC), 0) for o in range(3)]
+    write_log(spark, log, rows)
+    store = ControlStore(spark, f"{scratch}/control")
+    docs = [
+        ("orders_ETL", "orders", "ETL", None, {"0": 1}, "b:9092", "raw.landing", "/raw/landing", 30, None, None, None),
+        ("payments_ETL", "payments", "ETL", None, None, "b:9092", "raw.landing", "/raw/landing", 30, None, None, None),
+        ("broken_ETL", "broken", "ETL", None, None, None, "raw.landing", "/raw/landing", 30, None, None, None),
+        ("orders_other", "orders", "other", None, None, "b:9092", "raw.o", "/raw/o", 30, None, None, None),
+    ]
+    store.save(spark.createDataFrame(docs, CONTROL_DDL))
+    storage = Storage(root=f"{scratch}/lake", database_suffix=uuid.uuid4().hex[:8])
+    audit = AppendLog(spark, f"{scratch}/audit", AUDIT_DDL)
+    now = dt.datetime(2026, 10, 2, tzinfo=UTC)
+    outcome = {r["_id"]: (r["status"], r["rows_landed"]) for r in
+               ingest.ingest_group(spark, TopicSource(log_path=log), store, "ETL", now, audit, storage).collect()}
+    assert outcome == {"orders_ETL": ("landed", 2), "payments_ETL": ("landed", 3), "broken_ETL": ("invalid", 0)}
+    raw = storage.raw_table(spark, store.lookup("orders", "ETL"))
+    landed = sorted((r["topic"], r["offset"]) for r in raw.rows().collect())
+    assert landed == [("orders", "2"), ("orders", "3"), ("payments", "0"), ("payments", "1"), ("payments", "2")]
+    assert store.lookup("orders", "ETL")["till_offset"] == {"0": 3}
+    assert store.lookup("payments", "ETL")["till_offset"] == {"0": 2}
+    assert store.lookup("orders", "other")["till_offset"] is None
+    assert sorted(r["batch_ctrl_key"] for r in audit.read().collect()) == ["orders_ETL", "payments_ETL"]
+    again = {r["_id"]: r["status"] for r in
+             ingest.ingest_group(spark, TopicSource(log_path=log), store, "ETL", now, audit, storage).collect()}
+    assert again == {"orders_ETL": "empty", "payments_ETL": "empty", "broken_ETL": "invalid"}
