@@ -152,3 +152,17 @@ def test_default_consumer_acknowledges_into_the_control(spark, scratch):
     assert after["processed_update_timestamp"] == now.replace(tzinfo=None)
     assert after["till_offset"] == {"0": 4, "1": 9}
     assert consumer_read(store.read(), None, raw, "t_ETL", None).count() == 0
+
+
+def test_step_labels_nest_and_restore(spark):
+    from tidewater.session import describe
+
+    context = spark.sparkContext
+    context.setJobDescription("outer job")
+    with describe(spark, "ingest x: snapshot"):
+        assert context.getLocalProperty("spark.job.description") == "ingest x: snapshot"
+        with describe(spark, "inner"):
+            assert context.getLocalProperty("spark.job.description") == "inner"
+        assert context.getLocalProperty("spark.job.description") == "ingest x: snapshot"
+    assert context.getLocalProperty("spark.job.description") == "outer job"
+    context.setJobDescription(None)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +73,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+@contextlib.contextmanager
+def describe(spark: SparkSession, text: str) -> Iterator[None]:
+    """Label the Spark jobs started inside the block (UI, event log, history).
+
+    The previous description is restored afterwards, so nested labels and
+    callers' own labels survive.
+    """
+    context = spark.sparkContext
+    previous = context.getLocalProperty("spark.job.description")
+    context.setJobDescription(text)
+    try:
+        yield
+    finally:
+        context.setJobDescription(previous)
