@@ -63,6 +63,7 @@ class Recorder:
 
 def test_broker_reads_name_every_partition():
     spark = Recorder()
+    # made up for the test: broker hosts and security setting
     source = TopicSource(brokers="b1:9092,b2:9092", options={"kafka.security.protocol": "SSL"})
     topic_scan_from_offsets(spark, source, "orders", {0: 41, 1: -1}, partitions=[0, 1, 2])
     assert ("format", "kafka") in spark.calls
@@ -75,6 +76,7 @@ def test_broker_reads_name_every_partition():
 
 def test_document_database_read_options():
     spark = Recorder()
+    # made up for the test: connection address, database and collection
     document_scan(spark, connection_uri="mongodb://db:27017", database="app", collection="docs")
     assert ("format", "mongodb") in spark.calls
     assert spark.options_seen == {
@@ -84,6 +86,7 @@ def test_document_database_read_options():
 
 def test_parallel_jdbc_read_covers_the_whole_key_range():
     spark = Recorder()
+    # made up for the test: database address and user
     relational.jdbc_scan(spark, "jdbc:mysql://db/hr", "Worker", {"user": "u"},
                          split_column="worker_id", num_partitions=8, bounds=(100, 399))
     call = [c for c in spark.calls if c[0] == "jdbc"][-1]
@@ -129,6 +132,7 @@ def test_two_consumers_advance_independently(spark, scratch):
 
 
 def test_export_refuses_an_existing_folder(spark, scratch):
+    # made up for the test: one staff row with padded, non-ASCII text
     table = spark.createDataFrame(
         [(1, "  Åsa ", decimal.Decimal("10.50"))], "id BIGINT, name STRING, salary DECIMAL(12,2)"
     )

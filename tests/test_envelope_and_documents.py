@@ -50,6 +50,7 @@ def test_stamp_is_one_literal(spark):
 
 
 def test_encode_and_rows_to_json_omit_nulls(spark):
+    # made up for the test: one address record and one document
     records = spark.createDataFrame(
         [(1, " Main St 1 ", None, dt.datetime(2026, 10, 1, 8, 0, 0, 123456, tzinfo=UTC))],
         "userId BIGINT, addressLine1 STRING, city STRING, changed_at TIMESTAMP",

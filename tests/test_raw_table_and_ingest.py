@@ -89,6 +89,7 @@ def message(partition, offset, minute, value=b"{}"):
 
 
 def control_store(spark, scratch, till=None):
+    # made up for the test: broker host, table name and path of one control
     store = ControlStore(spark, f"{scratch}/control")
     doc = ("orders_ETL", "orders", "ETL", None, till, "broker:9092", "raw.landing",
            "/lake/raw/landing", 30, None, None, None)
