@@ -94,6 +94,7 @@ def as_dict(df):
 
 
 def test_replace_and_merge_differ(spark):
+    # made up for the test: update records, one truncated and one without an id
     upd = updates(spark, [
         (1, '{"_id": "a", "viewers": 9}'),
         (2, '{"_id": "b", "title": null}'),
@@ -133,6 +134,7 @@ def test_merge_applies_in_sequence_and_is_idempotent(spark):
 
 
 def test_insert_gives_fresh_distinct_ids(spark):
+    # made up for the test: update records, one not JSON at all
     upd = updates(spark, [
         (1, '{"title": "same"}'),
         (2, '{"title": "same"}'),
