@@ -22,7 +22,11 @@ from tidewater.schemas import MESSAGE_KEY
 def daily_volume(messages: DataFrame) -> DataFrame:
     """Per topic and UTC day: messages, distinct keys, payload bytes, tombstones.
 
-    Keys are compared byte for byte; null keys are not counted as keys.
+    Keys are compared byte for byte; null keys are not counted as keys.  The
+    distinct-key count is computed in two aggregation levels, first per
+    (topic, day, key) and then per (topic, day), so no row is duplicated for
+    a distinct aggregate and a hot key is collapsed map-side in the first
+    level.
     """
     rows = messages.select(
         *MESSAGE_KEY,
@@ -31,11 +35,16 @@ def daily_volume(messages: DataFrame) -> DataFrame:
         F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint").alias("value_bytes"),
         F.col("value").isNull().cast("int").alias("tombstone"),
     ).distinct()
-    return rows.groupBy("topic", "day").agg(
+    per_key = rows.groupBy("topic", "day", "key").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_distinct("key").alias("distinct_keys"),
+        F.sum("value_bytes").alias("value_bytes"),
+        F.sum("tombstone").alias("tombstones"),
+    )
+    return per_key.groupBy("topic", "day").agg(
+        F.sum("messages").cast("bigint").alias("messages"),
+        F.count("key").alias("distinct_keys"),
         F.sum("value_bytes").cast("bigint").alias("value_bytes"),
-        F.sum("tombstone").cast("bigint").alias("tombstones"),
+        F.sum("tombstones").cast("bigint").alias("tombstones"),
     )
 
 
@@ -50,7 +59,7 @@ def hot_keys(messages: DataFrame, top: int = 5, shards: int = 64) -> DataFrame:
     """
     distinct = messages.select(*MESSAGE_KEY, "key").distinct()
     per_key = distinct.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
-    totals = per_key.groupBy("topic").agg(F.sum("messages").alias("topic_messages"))
+    totals = distinct.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_messages"))
     # The null key sorts after every real key and is dropped after ranking,
     # so both branches share one per-key aggregation.
     order = [F.col("key").isNull().asc(), F.col("messages").desc(), F.col("key").asc()]
