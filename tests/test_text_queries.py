@@ -108,3 +108,14 @@ def test_envelope_encode_and_rows_to_json(spark):
             assert "author" not in obj
         else:
             assert obj["author"] == {k: v for k, v in author.items() if v is not None}
+
+
+def test_quarantine_keeps_original_bytes(spark, scratch):
+    report = topic_reports.payload_json_quarantine(spark, dataset("odd"), f"{scratch}/quarantine")
+    invalid = {(r["topic"], r["partition"], r["offset"]) for r in report.where("status = 'invalid'").collect()}
+    stored = spark.read.parquet(f"{scratch}/quarantine").collect()
+    assert {(r["topic"], r["partition"], r["offset"]) for r in stored} == invalid
+    originals = {(t, p, o): v for k, v, t, p, o, ts in log_rows("odd")}
+    assert all(bytes(r["value"] or b"") == bytes(originals[(r["topic"], r["partition"], r["offset"])] or b"")
+               for r in stored)
+    assert {r["reason"] for r in stored} <= {"empty", "not_utf8", "not_json"}
