@@ -34,10 +34,10 @@ def batch_audit_record(
     """One audit row for a run: identity, control, offset ranges, table, count.
 
     ``control_row`` is the control document (one row); ``ranges`` the
-    per-partition ranges of the landed batch (see ``offset_ranges``).  An
-    empty batch gives no row.
+    per-partition ranges of the landed batch (see ``offset_ranges``),
+    joined to the control on its topic.  An empty batch gives no row.
     """
-    folded = ranges.agg(
+    folded = ranges.groupBy(F.col("topic").alias("_topic")).agg(
         F.map_from_entries(
             F.transform(
                 F.array_sort(F.collect_list(F.struct("partition", "from_offset"))),
@@ -56,7 +56,7 @@ def batch_audit_record(
     identity = control_row.select(
         "_id", "topic_name", "product_grp", "raw_table_name", "raw_table_path"
     )
-    return identity.crossJoin(folded).select(
+    return identity.join(folded, identity["topic_name"] == folded["_topic"]).select(
         job_id_text(now).alias("job_id"),
         now.alias("job_start_time"),
         F.col("_id").alias("batch_ctrl_key"),

@@ -101,9 +101,10 @@ def commit_ranges(control_row: DataFrame, ranges: DataFrame, now: dt.datetime) -
     ``till_offset`` becomes the per-partition maximum of the old map and the
     batch, so idle partitions keep their cursor and no cursor moves back;
     ``from_offset`` holds exactly the batch's partitions; every other field
-    is kept.  Offsets stay 64-bit.
+    is kept.  Offsets stay 64-bit.  The ranges are folded per topic and
+    joined to the control on its topic (an equi-join, no cross product).
     """
-    folded = ranges.agg(
+    folded = ranges.groupBy(F.col("topic").alias("_topic")).agg(
         F.map_from_entries(
             F.transform(
                 F.array_sort(F.collect_list(F.struct("partition", "till_offset"))),
@@ -117,7 +118,7 @@ def commit_ranges(control_row: DataFrame, ranges: DataFrame, now: dt.datetime) -
             )
         ).alias("new_from"),
     )
-    updated = control_row.crossJoin(folded)
+    updated = control_row.join(folded, control_row["topic_name"] == folded["_topic"])
     return updated.select(
         *[
             merge_cursor_maps(F.col("till_offset"), F.col("new_till")).alias("till_offset")

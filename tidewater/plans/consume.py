@@ -69,7 +69,7 @@ def workflow_run(
     acks = ack_log.read()
     ensure_checkpoint_dir(spark)
     read = consumer_read(control, acks, raw, control_id, consumer).checkpoint(eager=True)
-    stats = read.agg(
+    stats = read.groupBy(F.col("topic").alias("_topic")).agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_distinct("partition").alias("partitions_read"),
     )
@@ -77,7 +77,7 @@ def workflow_run(
     ack_log.append(new)
     doc = control.where(F.col("_id") == F.lit(control_id)).select("topic_name", "product_grp")
     stamp = F.lit(now).cast("timestamp")
-    entry = doc.crossJoin(stats).select(
+    entry = doc.join(stats, doc["topic_name"] == stats["_topic"], "left").select(
         job_id_text(stamp).alias("job_id"),
         stamp.alias("job_start_time"),
         name_value_pairs(
@@ -87,8 +87,8 @@ def workflow_run(
                 ("product_grp", F.col("product_grp")),
             ]
         ).alias("attributes"),
-        F.col("rows_read").cast("bigint").alias("rows_read"),
-        F.col("partitions_read").cast("bigint").alias("partitions_read"),
+        F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"),
+        F.coalesce("partitions_read", F.lit(0)).cast("bigint").alias("partitions_read"),
     )
     audit_log.append(entry)
     return audit_log.read().where(F.col("job_start_time") == stamp)

@@ -88,15 +88,15 @@ def full_reload(
     """
     messages = topic_scan(spark, source, topic)
     raw.replace_topic(topic, stamp_processed(decode_envelope(messages), now))
-    last = messages.groupBy("partition").agg(F.max("offset").alias("last"))
-    new_map = last.agg(
+    last = messages.groupBy("topic", "partition").agg(F.max("offset").alias("last"))
+    new_map = last.groupBy(F.col("topic").alias("_topic")).agg(
         F.map_from_entries(
             F.collect_list(F.struct(F.col("partition").cast("string"), F.col("last")))
         ).alias("new_till")
     )
     current = find_control(controls.read(), topic, group)
     if not current.isEmpty():
-        updated = current.crossJoin(new_map).select(
+        updated = current.join(new_map, current["topic_name"] == new_map["_topic"]).select(
             "_id",
             F.map_zip_with(
                 F.coalesce("till_offset", F.create_map().cast("map<string,bigint>")),
