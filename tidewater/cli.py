@@ -47,6 +47,7 @@ REPORTS = {
     "raw_landing_latency_quantiles": raw_reports.raw_landing_latency_quantiles,
     "downstream_consumer_lag": consumers.downstream_consumer_lag,
     "ack_cursor_resets": consumers.ack_cursor_resets,
+    "consumer_catchup_estimate": consumers.consumer_catchup_estimate,
     "document_tag_counts": documents.document_tag_counts,
 }
 

@@ -200,3 +200,54 @@ def cursor_resets(acks: DataFrame) -> DataFrame:
         "processed_offset",
         (F.col("previous_offset") - F.col("processed_offset")).alias("moved_back"),
     )
+
+
+def catchup_estimate(acks: DataFrame, raw: DataFrame, control: DataFrame) -> DataFrame:
+    """How long each named consumer needs to catch up, at its recent pace.
+
+    Per (control, consumer, partition): ``offsets_per_hour`` is the offset
+    advance between the consumer's last two acknowledgements with an offset
+    divided by the hours between them (null without two such acks, or when
+    the cursor did not advance); ``hours_to_catch_up`` is the unacknowledged
+    messages divided by that pace, 0 when nothing is pending.  The window
+    holds one consumer partition's acknowledgement history.
+    """
+    rows = acks.distinct().where(F.col("processed_offset").isNotNull()).select(
+        "control_id",
+        consumer_name(F.col("consumer")).alias("consumer"),
+        "partition",
+        "ack_id",
+        "acked_at",
+        "processed_offset",
+    )
+    order = Window.partitionBy("control_id", "consumer", "partition").orderBy("acked_at", "ack_id")
+    paired = rows.select(
+        "control_id",
+        "consumer",
+        "partition",
+        "processed_offset",
+        "acked_at",
+        F.lag("processed_offset").over(order).alias("previous_offset"),
+        F.lag("acked_at").over(order).alias("previous_at"),
+        F.row_number().over(order.orderBy(F.col("acked_at").desc(), F.col("ack_id").desc())).alias("recency"),
+    ).where(F.col("recency") == 1)
+    hours = (F.unix_micros("acked_at") - F.unix_micros("previous_at")) / F.lit(3_600_000_000.0)
+    advance = F.col("processed_offset") - F.col("previous_offset")
+    pace = paired.select(
+        "control_id",
+        "consumer",
+        "partition",
+        F.when((hours > 0) & (advance > 0), advance / hours).alias("offsets_per_hour"),
+    )
+    lag = downstream_lag(acks, raw, control)
+    pending = F.col("unacked_messages")
+    return lag.join(pace, ["control_id", "consumer", "partition"], "left").select(
+        "control_id",
+        "consumer",
+        "partition",
+        "unacked_messages",
+        "offsets_per_hour",
+        F.when(pending == 0, F.lit(0.0))
+        .otherwise(pending / F.col("offsets_per_hour"))
+        .alias("hours_to_catch_up"),
+    )

@@ -55,3 +55,12 @@ def downstream_consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ack_cursor_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Acknowledgements that moved a consumer's cursor backwards."""
     return consumers.cursor_resets(read_table(spark, tables_dir, "consumer_acks"))
+
+
+def consumer_catchup_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours each named consumer needs to catch up at its recent pace."""
+    return consumers.catchup_estimate(
+        read_table(spark, tables_dir, "consumer_acks"),
+        read_table(spark, tables_dir, "raw_landing"),
+        read_table(spark, tables_dir, "offset_control"),
+    )
