@@ -207,3 +207,26 @@ def test_group_ingest_batches_controls_sharing_a_raw_table(spark, scratch):
     again = {r["_id"]: r["status"] for r in
              ingest.ingest_group(spark, TopicSource(log_path=log), store, "ETL", now, audit, storage).collect()}
     assert again == {"orders_ETL": "empty", "payments_ETL": "empty", "broken_ETL": "invalid"}
+
+
+def test_group_ingest_isolates_a_failing_control(spark, scratch):
+    log = f"{scratch}/log"
+    rows = [message(0, o, o) for o in range(3)]
+    rows += [(b"k", b"{}", "payments", 0, o, dt.datetime(2026, 10, 1, tzinfo=UTC), 0) for o in range(2)]
+    write_log(spark, log, rows)
+    os.makedirs(f"{scratch}/lake", exist_ok=True)
+    with open(f"{scratch}/lake/blocked", "w") as handle:
+        handle.write("a plain file where a folder is expected")
+    store = ControlStore(spark, f"{scratch}/control")
+    docs = [
+        ("orders_ETL", "orders", "ETL", None, None, "b:9092", "raw.landing", "/blocked/raw", 30, None, None, None),
+        ("payments_ETL", "payments", "ETL", None, None, "b:9092", "raw.pay", "/raw/pay", 30, None, None, None),
+    ]
+    store.save(spark.createDataFrame(docs, CONTROL_DDL))
+    storage = Storage(root=f"{scratch}/lake", database_suffix=uuid.uuid4().hex[:8])
+    now = dt.datetime(2026, 10, 2, tzinfo=UTC)
+    outcome = {r["_id"]: (r["status"], r["rows_landed"]) for r in
+               ingest.ingest_group(spark, TopicSource(log_path=log), store, "ETL", now, None, storage).collect()}
+    assert outcome == {"orders_ETL": ("failed", 0), "payments_ETL": ("landed", 2)}
+    assert store.lookup("orders", "ETL")["till_offset"] is None
+    assert store.lookup("payments", "ETL")["till_offset"] == {"0": 1}
