@@ -35,3 +35,12 @@ def test_ingest_group_from_a_log_export(spark, scratch, capsys):
     ]) == 0
     summary = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert summary == [{"_id": "orders_ETL", "topic_name": "orders", "status": "landed", "rows_landed": 5}]
+
+
+def test_catchup_report_from_the_command_line(spark, scratch, capsys):
+    assert cli.main(["report", "consumer_catchup_estimate", "--tables", dataset("sf0.001"),
+                     "--out", f"{scratch}/catchup"]) == 0
+    capsys.readouterr()
+    assert spark.read.parquet(f"{scratch}/catchup").columns == [
+        "control_id", "consumer", "partition", "unacked_messages", "offsets_per_hour", "hours_to_catch_up"
+    ]
