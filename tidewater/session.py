@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import contextlib
+import re
+import tempfile
 import uuid
 from collections.abc import Iterator
 
@@ -47,10 +49,15 @@ def shared_folder(spark: SparkSession) -> str:
     Jobs keep staging copies, stream checkpoints and side outputs below it
     when the caller gives no explicit location.  It must be storage that all
     executors share (HDFS, object storage), never a machine-local folder.
+    Only a session in local mode, whose one machine shares every folder with
+    itself, may leave it unset; it then gets a new temporary folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for job outputs"
