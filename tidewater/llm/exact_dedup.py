@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.staging import stage
+from tidewater.operators.sizing import small_side
 
 #: Start (from 1) and size in bytes of every digit: 64, 256, 1024 ... up to the longest possible text.
 DIGITS = [(1 + 64 * (4**i - 1) // 3, min(64 * 4**i, 2**31 - 1)) for i in range(14)]
@@ -56,7 +57,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         rows = table.select(
             "row", "doc_id", F.col(f"digit_{i}").alias("digit"), (F.col("size") < start + size).alias("ended")
         )
-        rows = rows.join(rest, "row") if rest else rows.withColumn("group", F.lit(0).cast("long"))
+        rows = rows.join(small_side(rest), "row") if rest else rows.withColumn("group", F.lit(0).cast("long"))
         key = ["group", "digit", "ended"]
         # written, so that the join below sees two plain tables and can split a large group
         groups = stage(

@@ -1,8 +1,9 @@
 """Canonical, length-limited Huffman codes over token ids, in numpy.
 
-Bits are written most significant first.  Every ``stride``-th id has a
-checkpoint with its bit offset; decoding starts at all checkpoints of a block
-at once and looks one id per checkpoint up in a table at each step.
+Bits are written most significant first and every document starts at a byte.
+Every ``stride``-th id of a document has a checkpoint with its bit offset;
+decoding starts at all checkpoints of a block at once and looks one id per
+checkpoint up in a table at each step.
 """
 
 from __future__ import annotations
@@ -57,31 +58,42 @@ class Code:
         self.steps = np.ones(1 << limit, np.int64)
         self.steps[: len(filled)] = self.lengths[filled]
 
-    def encode(self, ids: np.ndarray, stride: int) -> tuple[bytes, np.ndarray]:
-        """Bits of ``ids`` and the bit offset of every ``stride``-th of them."""
+    def encode(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Code documents with ``sizes`` ids each, one after another in ``ids``.
+
+        Returns the bytes, the bit offset of every id and for each document
+        the byte offset of its start, followed by the end of the last.
+        """
         if not len(ids):
-            return b"", np.zeros(0, np.int64)
-        sizes = self.lengths[ids]
-        ends = np.cumsum(sizes)
-        at = ends - sizes
+            return np.zeros(0, np.uint8), np.zeros(0, np.int64), np.zeros(len(sizes) + 1, np.int64)
+        bits = self.lengths[ids]
+        ends = np.append(0, np.cumsum(bits))
+        last = np.cumsum(sizes)
+        own = ends[last] - ends[last - sizes]
+        starts = np.append(0, np.cumsum(-(-own // 8)))
+        at = ends[:-1] + np.repeat(starts[:-1] * 8 - ends[last - sizes], sizes)
         word, shift = at >> 6, (at & 63).astype(np.uint64)
         codes = self.codes[ids]
-        words = np.zeros((ends[-1] >> 6) + 1, np.uint64)
+        words = np.zeros((starts[-1] >> 3) + 2, np.uint64)
         first = np.flatnonzero(np.diff(word, prepend=-1))
-        words[: len(first)] = np.bitwise_or.reduceat(codes >> shift, first)
-        over = np.flatnonzero((at & 63) + sizes > 64)
+        words[word[first]] = np.bitwise_or.reduceat(codes >> shift, first)
+        over = np.flatnonzero((at & 63) + bits > 64)
         words[word[over] + 1] |= codes[over] << (np.uint64(64) - shift[over])
-        return words.astype(">u8").tobytes(), at[::stride]
+        return words.astype(">u8").view(np.uint8)[: starts[-1]], at, starts
 
-    def decode(self, bits: bytes, offsets: np.ndarray, n_ids: int, stride: int) -> np.ndarray:
-        """The ``n_ids`` ids of a block."""
-        if not n_ids:
+    def decode(self, data: bytes, offsets: np.ndarray, sizes: np.ndarray, stride: int) -> np.ndarray:
+        """The ids of a block of documents with ``sizes`` ids; ``offsets`` are its checkpoints."""
+        if not len(offsets):
             return np.zeros(0, np.uint32)
-        words = np.frombuffer(bits, ">u8").astype(np.uint64)
-        # the last checkpoint may be followed by fewer ids than the others
-        words = np.append(words, np.zeros(stride * self.limit // 64 + 2, np.uint64))
+        # the last checkpoint of a document may be followed by fewer ids than the others
+        runs = -(-sizes // stride)
+        left = np.full(len(offsets), min(stride, int(sizes.max())), np.int64)
+        ends = np.cumsum(runs)[runs > 0] - 1
+        left[ends] = (sizes - (runs - 1) * stride)[runs > 0]
+        padded = data + bytes(-len(data) % 8 + 8 * (stride * self.limit // 64 + 2))
+        words = np.frombuffer(padded, ">u8").astype(np.uint64)
         at = offsets.astype(np.int64)
-        out = np.empty((min(stride, n_ids), len(at)), np.uint32)
+        out = np.empty((int(left.max()), len(at)), np.uint32)
         down = np.uint64(64 - self.limit)
         for step in out:
             word, shift = at >> 6, (at & 63).astype(np.uint64)
@@ -89,4 +101,4 @@ class Code:
             window = (window >> down).astype(np.int64)
             step[:] = self.table[window]
             at += self.steps[window]
-        return out.T.reshape(-1)[:n_ids]
+        return out.T[np.arange(len(out)) < left[:, None]]

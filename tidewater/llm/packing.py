@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.batches import binary_array, text_slices
 from tidewater.llm.staging import stage
 from tidewater.llm.word_tokens import word_tokenizer
 
@@ -48,9 +49,7 @@ def cut_documents(
         encoder = word_tokenizer(tokenizer)
         part = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in text_slices(batches):
             ids, ends = encoder.encode(batch.column(1))
             ids = np.insert(ids, ends, end_id).astype("<u4")
             ends = ends + np.arange(1, len(ends) + 1)
@@ -62,16 +61,14 @@ def cut_documents(
             nth = pd.Series(length).groupby(length).cumcount().to_numpy() + seen[length]
             seen += np.bincount(length, minlength=capacity + 1)
             # pieces follow each other without gaps, so their ends cut the ids
-            offsets = np.append(0, np.cumsum(length) * 4).astype(np.int32)
+            offsets = np.append(0, np.cumsum(length) * 4)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(doc)),
                     pa.array(start),
                     pa.array(length),
                     pa.array(totals[doc]),
-                    pa.Array.from_buffers(
-                        pa.binary(), len(doc), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
-                    ),
+                    binary_array(ids, offsets),
                     pa.array(np.full(len(doc), part, np.int32)),
                     pa.array(nth),
                 ],

@@ -10,10 +10,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe_tree, exact_dedup, packing, token_files
+from tidewater.llm import (
+    bpe_tree,
+    exact_dedup,
+    language_id,
+    near_dedup,
+    packing,
+    secrets,
+    token_files,
+    unigram_counts,
+)
 from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
@@ -62,3 +71,56 @@ def write_token_ids(spark: SparkSession, tables_dir: str, tokenizers: str | None
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents that share at least 85 % of their three-word shingles."""
+    return near_dedup.near_duplicates(
+        read_table(spark, tables_dir, "documents"), words=3, percent=85
+    )
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+    strong = [kind for kind, *_ in secrets.STRONG]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+        )
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in strong],
+        F.sha2(listed(of_kind(*strong)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language_id.train(docs.where(~held_out))
+    return docs.select(
+        "doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("found")
+    ).select(
+        "doc_id",
+        "held_out",
+        F.col("found.language").alias("lang_pred"),
+        "found.score",
+        "found.accepted",
+    )
+
+
+def unigram_token_counts(
+    spark: SparkSession, tables_dir: str, tokenizers: str | None = None
+) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return unigram_counts.token_counts(
+        read_table(spark, tables_dir, "documents"), _tokenizer(tokenizers, "piece_bpe_32k.model")
+    )

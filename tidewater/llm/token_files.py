@@ -2,8 +2,8 @@
 
 A folder holds ``code`` (one row per id in use: ``id, bits``) and ``blocks``,
 Parquet files of independent blocks of whole documents.  A block row has its
-place (``part``, ``block``), the ids before it in its part, its documents with
-their sizes, the coded ids and the bit offsets of its checkpoints.
+part, the ids before it in that part, its documents with their sizes, the coded
+ids and the bit offsets of its checkpoints.
 """
 
 from __future__ import annotations
@@ -13,16 +13,18 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.batches import binary_array, text_slices, value_bytes, value_offsets
 from tidewater.llm.huffman import Code, code_lengths
 from tidewater.llm.staging import stage
 from tidewater.llm.word_tokens import word_tokenizer
 
 BLOCK_SCHEMA = (
-    "part INT, block INT, before BIGINT, doc_ids ARRAY<BIGINT>, sizes ARRAY<BIGINT>, "
+    "part INT, before BIGINT, doc_ids ARRAY<BIGINT>, sizes ARRAY<BIGINT>, "
     "bits BINARY, checkpoints ARRAY<BIGINT>"
 )
 
@@ -34,33 +36,23 @@ def token_ids(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokenizer(tokenizer)
-        for batch in batches:
+        for batch in text_slices(batches):
             ids, ends = encoder.encode(batch.column(1))
             ids = np.insert(ids, ends, end_id).astype("<u4")
-            offsets = np.append(0, ends + np.arange(1, len(ends) + 1)).astype(np.int32) * 4
-            values = pa.Array.from_buffers(
-                pa.binary(), batch.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+            offsets = np.append(0, ends + np.arange(1, len(ends) + 1)) * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), binary_array(ids, offsets)], names=["doc_id", "ids"]
             )
-            yield pa.RecordBatch.from_arrays([batch.column(0), values], names=["doc_id", "ids"])
 
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
     return texts.mapInArrow(encode, "doc_id BIGINT, ids BINARY")
 
 
-def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a binary column and the number of ids in each row."""
-    _, offsets, data = column.buffers()
-    at = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
-    if not len(column) or at[0] == at[-1]:
-        return np.zeros(0, "<u4"), np.zeros(len(column), np.int64)
-    return np.frombuffer(data, "<u4", (at[-1] - at[0]) // 4, at[0]), np.diff(at).astype(np.int64) // 4
-
-
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often a task's rows have each id."""
     total = np.zeros(0, np.int64)
-    for batch in batches:
-        own = np.bincount(_flat(batch.column(0))[0])
+    for batch in text_slices(batches, 0):
+        own = np.bincount(value_bytes(batch.column(0)).view("<u4"))
         size = max(len(own), len(total))
         total = np.pad(total, (0, size - len(total))) + np.pad(own, (0, size - len(own)))
     used = np.flatnonzero(total)
@@ -93,40 +85,63 @@ def write_token_files(
     known = lengths.tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, block, before = TaskContext.get().partitionId(), 0, 0
-        held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
-
-        def packed() -> pa.RecordBatch:
-            ids = np.concatenate([x[2] for x in held])
-            sizes = np.concatenate([x[1] for x in held])
-            docs = pa.concat_arrays([x[0] for x in held])
-            bits, offsets = _code(known).encode(ids, stride)
-            row = [part, block, before, docs, sizes, bits, offsets]
-            kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.list_(pa.int64())] * 2, pa.binary()]
+        for batch in text_slices(batches):
+            ids = value_bytes(batch.column(1)).view("<u4")
+            sizes = np.diff(value_offsets(batch.column(1))).astype(np.int64) // 4
+            data, at, starts = _code(known).encode(ids, sizes)
+            before = np.cumsum(sizes) - sizes
+            marks = np.flatnonzero((np.arange(len(ids)) - np.repeat(before, sizes)) % stride == 0)
+            runs = np.append(0, np.cumsum(-(-sizes // stride)))
+            within = at[marks] - np.repeat(starts[:-1] * 8, np.diff(runs))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0),
+                    pa.array(sizes),
+                    binary_array(np.ascontiguousarray(data), starts),
+                    pa.ListArray.from_arrays(pa.array(runs, pa.int32()), pa.array(within)),
+                ],
+                names=["doc_id", "size", "bits", "checkpoints"],
+            )
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before, held, size = TaskContext.get().partitionId(), 0, [], 0
+
+        def block() -> pa.RecordBatch:
+            docs, sizes, bits, marks = (pa.concat_arrays(c) for c in zip(*(b.columns for b in held)))
+            starts = np.repeat(value_offsets(bits)[:-1].astype(np.int64) * 8, pc.list_value_length(marks))
+            lists = [docs, sizes, pa.array(marks.flatten().to_numpy() + starts)]
+            docs, sizes, marks = (pa.ListArray.from_arrays([0, len(x)], x) for x in lists)
             return pa.RecordBatch.from_arrays(
-                [pa.array([v], k) for v, k in zip(row, [*kinds, pa.list_(pa.int64())])],
-                names=["part", "block", "before", "doc_ids", "sizes", "bits", "checkpoints"],
+                [
+                    pa.array([part], pa.int32()),
+                    pa.array([before]),
+                    docs,
+                    sizes,
+                    pa.array([value_bytes(bits).tobytes()], pa.binary()),
+                    marks,
+                ],
+                names=["part", "before", "doc_ids", "sizes", "bits", "checkpoints"],
             )
 
-        size = 0
         for batch in batches:
-            ids, sizes = _flat(batch.column(1))
-            ends, row, start = np.cumsum(sizes), 0, 0
+            ends = np.cumsum(batch.column(1).to_numpy())
+            row = 0
             while row < batch.num_rows:
-                last = int(np.searchsorted(ends, start + block_ids - size))
-                stop = min(last + 1, batch.num_rows)
-                end = int(ends[stop - 1])
-                held.append((batch.column(0)[row:stop], sizes[row:stop], ids[start:end]))
-                size, row, start = size + end - start, stop, end
+                done = int(ends[row - 1]) if row else 0
+                stop = min(int(np.searchsorted(ends, done + block_ids - size)) + 1, batch.num_rows)
+                held.append(batch.slice(row, stop - row))
+                size, row = size + int(ends[stop - 1]) - done, stop
                 if size >= block_ids:
-                    yield packed()
-                    block, before, size = block + 1, before + size, 0
-                    held.clear()
+                    yield block()
+                    before, held, size = before + size, [], 0
         if held:
-            yield packed()
+            yield block()
 
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(encode, BLOCK_SCHEMA).write.option("compression", "none").parquet(
+    coded = tokens.mapInArrow(
+        encode, "doc_id BIGINT, size BIGINT, bits BINARY, checkpoints ARRAY<BIGINT>"
+    )
+    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.option("compression", "none").parquet(
         f"{path}/blocks"
     )
 
@@ -151,17 +166,12 @@ def read_token_files(spark: SparkSession, path: str, stride: int = 256) -> DataF
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                part, _, before, docs, sizes, bits, offsets = (c[i] for c in batch.columns)
+                part, before, docs, sizes, bits, marks = (c[i] for c in batch.columns)
                 sizes = sizes.values.to_numpy()
-                ids = _code(known).decode(
-                    bits.as_buffer(), offsets.values.to_numpy(), int(sizes.sum()), stride
-                )
+                ids = _code(known).decode(bits.as_py(), marks.values.to_numpy(), sizes, stride)
                 ends = np.cumsum(sizes)
-                at = np.append(0, ends * 4).astype(np.int32)
-                values = pa.Array.from_buffers(
-                    pa.binary(), len(sizes), [None, pa.py_buffer(at), pa.py_buffer(ids.astype("<u4"))]
-                )
                 start = ends - sizes + before.as_py() + base[part.as_py()]
+                values = binary_array(ids.astype("<u4"), np.append(0, ends * 4))
                 yield pa.RecordBatch.from_arrays(
                     [docs.values, pa.array(start), pa.array(sizes), values],
                     names=["doc_id", "start", "n_tokens", "ids"],

@@ -41,7 +41,7 @@ class WordTokenizer:
     cache starts afresh, which costs time but changes no result.
     """
 
-    def __init__(self, path: str, cache_words: int = 2_000_000):
+    def __init__(self, path: str, cache_words: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
