@@ -71,13 +71,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    # a centre's set joins last, so it is sent once and not once per member
-    members = pairs.join(
-        sets.select(F.col("doc_id").alias("member"), F.col("shingles").alias("of_member")), "member"
+    # only the sets in question move, and a centre's set joins last, so that it
+    # is sent once and not once per member
+    members = sets.withColumnRenamed("doc_id", "member").join(small_side(pairs), "member")
+    centres = sets.withColumnRenamed("doc_id", "centre").join(
+        small_side(pairs.select("centre").distinct()), "centre"
+    )
+    both = members.withColumnRenamed("shingles", "of_member").join(centres, "centre").select(
+        F.col("centre").alias("a"), F.col("member").alias("b"), "of_member", "shingles"
     )
-    both = members.join(
-        sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("of_centre")), "centre"
-    ).select(F.col("centre").alias("a"), F.col("member").alias("b"), "of_member", "of_centre")
     return both.mapInArrow(compare, "a BIGINT, b BIGINT")
 
 
