@@ -14,7 +14,6 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,12 +64,18 @@ def _code(lengths: bytes) -> Code:
 
 
 def write_token_files(
-    tokens: DataFrame, path: str, block_ids: int = 1 << 20, stride: int = 256
+    tokens: DataFrame,
+    path: str,
+    block_ids: int = 1 << 20,
+    part_ids: int = 1 << 23,
+    stride: int = 256,
 ) -> None:
     """Write ``tokens`` (``doc_id``, ``ids``) to ``path`` in ascending ``doc_id`` order.
 
-    The driver sees one count per id of the vocabulary.  A block ends with the
-    document that takes it to ``block_ids`` ids, so documents are never split.
+    The driver sees one count per id of the vocabulary and the first document
+    of each part.  Parts are ranges of documents with about ``part_ids`` ids.
+    A block ends with the document that takes it to ``block_ids`` ids, so
+    documents are never split.
     Rows without a ``doc_id`` come first.
     """
     spark = tokens.sparkSession
@@ -83,6 +88,10 @@ def write_token_files(
     code = [(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)]
     spark.createDataFrame(code, "id BIGINT, bits INT").coalesce(1).write.parquet(f"{path}/code")
     known = lengths.tobytes()
+    # ranges come from the ids of the documents alone, so that nothing is coded twice
+    parts = int(histogram.sum()) // part_ids + 1
+    ranges = tokens.select("doc_id").repartitionByRange(parts, "doc_id").groupBy(F.spark_partition_id())
+    firsts = sorted(r["first"] for r in ranges.agg(F.min("doc_id").alias("first")).collect() if r["first"] is not None)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -93,21 +102,25 @@ def write_token_files(
             marks = np.flatnonzero((np.arange(len(ids)) - np.repeat(before, sizes)) % stride == 0)
             runs = np.append(0, np.cumsum(-(-sizes // stride)))
             within = at[marks] - np.repeat(starts[:-1] * 8, np.diff(runs))
+            docs = pc.fill_null(batch.column(0), np.iinfo(np.int64).min).to_numpy()
+            part = np.maximum(np.searchsorted(firsts, docs, side="right") - 1, 0)
             yield pa.RecordBatch.from_arrays(
                 [
+                    pa.array(part, pa.int32()),
                     batch.column(0),
                     pa.array(sizes),
                     binary_array(np.ascontiguousarray(data), starts),
                     pa.ListArray.from_arrays(pa.array(runs, pa.int32()), pa.array(within)),
                 ],
-                names=["doc_id", "size", "bits", "checkpoints"],
+                names=["part", "doc_id", "size", "bits", "checkpoints"],
             )
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before, held, size = TaskContext.get().partitionId(), 0, [], 0
+        part, before, held, size = None, 0, [], 0
 
         def block() -> pa.RecordBatch:
-            docs, sizes, bits, marks = (pa.concat_arrays(c) for c in zip(*(b.columns for b in held)))
+            columns = zip(*(b.columns[1:] for b in held))
+            docs, sizes, bits, marks = (pa.concat_arrays(c) for c in columns)
             starts = np.repeat(value_offsets(bits)[:-1].astype(np.int64) * 8, pc.list_value_length(marks))
             lists = [docs, sizes, pa.array(marks.flatten().to_numpy() + starts)]
             docs, sizes, marks = (pa.ListArray.from_arrays([0, len(x)], x) for x in lists)
@@ -124,11 +137,17 @@ def write_token_files(
             )
 
         for batch in batches:
-            ends = np.cumsum(batch.column(1).to_numpy())
+            parts = batch.column(0).to_numpy()
+            ends = np.cumsum(batch.column(2).to_numpy())
             row = 0
             while row < batch.num_rows:
+                if parts[row] != part:
+                    if held:
+                        yield block()
+                    part, before, held, size = int(parts[row]), 0, [], 0
                 done = int(ends[row - 1]) if row else 0
-                stop = min(int(np.searchsorted(ends, done + block_ids - size)) + 1, batch.num_rows)
+                full = int(np.searchsorted(ends, done + block_ids - size)) + 1
+                stop = min(full, int(np.searchsorted(parts, part, side="right")))
                 held.append(batch.slice(row, stop - row))
                 size, row = size + int(ends[stop - 1]) - done, stop
                 if size >= block_ids:
@@ -138,9 +157,9 @@ def write_token_files(
             yield block()
 
     coded = tokens.mapInArrow(
-        encode, "doc_id BIGINT, size BIGINT, bits BINARY, checkpoints ARRAY<BIGINT>"
+        encode, "part INT, doc_id BIGINT, size BIGINT, bits BINARY, checkpoints ARRAY<BIGINT>"
     )
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = coded.repartition("part").sortWithinPartitions("part", "doc_id")
     ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.option("compression", "none").parquet(
         f"{path}/blocks"
     )

@@ -82,21 +82,25 @@ class WordTokenizer:
         for word in (w for w in words if SEPARATOR in w):
             ids = np.array(self._ids(word), np.uint32)
             self._add(pa.array([word]), np.array([len(ids)]), ids)
-        parts = [_split(w) for w in words if SEPARATOR not in w]
-        distinct = pa.array(list(dict.fromkeys(p for pair in parts for p in pair)), pa.string())
-        unknown = distinct.filter(pc.is_null(pc.index_in(distinct, self.words)))
-        if len(unknown):
-            self._add(unknown, *self._encode_words(unknown.to_pylist()))
-        composed = [
-            (w, pair) for w, pair in zip((w for w in words if SEPARATOR not in w), parts) if pair != (w, "")
-        ]
+        plain = [w for w in words if SEPARATOR not in w]
+        pairs = [_split(w) for w in plain]
+        parts = pa.array(list(dict.fromkeys(p for pair in pairs for p in pair)), pa.string())
+        entries = self._find(parts)
+        if (unknown := entries < 0).any():
+            new, first = parts.filter(pa.array(unknown)), len(self.words)
+            self._add(new, *self._encode_words(new.to_pylist()))
+            entries[unknown] = first + np.arange(len(new))
+        composed = [(w, pair) for w, pair in zip(plain, pairs) if pair != (w, "")]
         if composed:
             both = pa.array([p for _, pair in composed for p in pair], pa.string())
-            entries = pc.index_in(both, self.words).to_numpy()
-            ids, ends = self._gather(entries)
+            ids, ends = self._gather(entries[pc.index_in(both, parts).to_numpy()])
             sizes = np.diff(ends[1::2], prepend=0)
             self._add(pa.array([w for w, _ in composed]), sizes, ids)
 
+    def _find(self, words: pa.Array) -> np.ndarray:
+        """Places of ``words`` in the cache, -1 for those that are not in it."""
+        return pc.fill_null(pc.index_in(words, self.words), -1).to_numpy().astype(np.int64)
+
     def _gather(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words by their place in the cache, and where each word ends."""
         sizes = self.sizes[entries]
@@ -113,10 +117,11 @@ class WordTokenizer:
         coded = words.flatten().dictionary_encode()
         if len(self.words) > self.cache_words:
             self._forget()
-        unknown = coded.dictionary.filter(pc.is_null(pc.index_in(coded.dictionary, self.words)))
-        if len(unknown):
-            self._learn(unknown.to_pylist())
-        entries = pc.index_in(coded.dictionary, self.words).to_numpy()
+        entries = self._find(coded.dictionary)
+        if (unknown := entries < 0).any():
+            new, first = coded.dictionary.filter(pa.array(unknown)), len(self.words)
+            self._learn(new.to_pylist())
+            entries[unknown] = first + pc.index_in(new, self.words.slice(first)).to_numpy()
         ids, ends = self._gather(entries[coded.indices.to_numpy()])
         offsets = words.offsets.to_numpy()
         return ids, np.append(0, ends)[offsets[1:] - offsets[0]].astype(np.int64)
