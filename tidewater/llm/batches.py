@@ -38,6 +38,8 @@ def text_slices(
             stop = max(row + 1, int(np.searchsorted(ends, before + most, side="right")))
             yield batch.slice(row, stop - row)
             row = stop
+    # the worker lives on and may next run something else
+    pa.default_memory_pool().release_unused()
 
 
 def binary_array(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:

@@ -133,11 +133,11 @@ def find_secrets(
 def redact(docs: DataFrame, mask: str = "[secret]", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every secret in ``text_col`` replaced by ``mask``; all else stays.
 
-    Overlapping spans become one ``mask``.  Rows without an id are changed too
-    only if they hold no secret; give every row an id.
+    Overlapping spans become one ``mask``.  Spans are matched to rows by id, so
+    every row needs one: a text without an id is left as it is.
     """
     found = find_secrets(docs, id_col=id_col, text_col=text_col).where(F.size("spans") > 0)
-    found = stage(found.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_id"), "spans"), "secrets")
+    found = stage(found.dropDuplicates(["doc_id"]).toDF("_secret_id", "_secret_spans"), "secrets")
     text = F.col(text_col)
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
 
@@ -151,11 +151,14 @@ def redact(docs: DataFrame, mask: str = "[secret]", id_col: str = "doc_id", text
         )
 
     clean = F.aggregate(
-        "spans",
+        "_secret_spans",
         start,
         step,
         lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))),
     )
-    return docs.join(small_side(found), F.col(id_col) == F.col("_id"), "left").select(
-        *[F.when(F.col("_id").isNull(), text).otherwise(clean).alias(c) if c == text_col else docs[c] for c in docs.columns]
+    return docs.join(small_side(found), F.col(id_col) == F.col("_secret_id"), "left").select(
+        *[
+            F.when(F.col("_secret_id").isNull(), text).otherwise(clean).alias(c) if c == text_col else F.col(c)
+            for c in docs.columns
+        ]
     )
