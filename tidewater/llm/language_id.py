@@ -88,7 +88,7 @@ class LanguageModel:
         def named(texts: pa.Array) -> pa.Array:
             texts = pc.fill_null(texts, "")
             means = []
-            for part in text_slices([pa.record_batch([texts], names=["text"])], 0, 2 << 20):
+            for part in text_slices([pa.record_batch([texts], names=["text"])], 0, 1 << 20):
                 bucket, owner = _ngrams(part.column(0))
                 total = np.maximum(1, np.bincount(owner, minlength=part.num_rows))
                 sums = [
