@@ -31,11 +31,14 @@ def utf8_text(value: ColumnLike) -> Column:
 
 
 def utc_wallclock(ts: ColumnLike) -> Column:
-    """A timestamp shifted so that the session renders its UTC wall clock.
+    """The UTC wall clock of a timestamp, as a timestamp without time zone.
 
-    In a UTC session this folds away to the input itself.
+    Counted from the epoch, so the session's time zone and its daylight-saving
+    gaps have no part in it.
     """
-    return F.to_utc_timestamp(_col(ts), F.current_timezone())
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
 def utc_text(ts: ColumnLike) -> Column:
@@ -51,7 +54,7 @@ def utc_date(ts: ColumnLike) -> Column:
 
 def job_id_text(ts: ColumnLike) -> Column:
     """Job identifier: the start time in UTC as ``yyyyMMddHHmmss``."""
-    return F.date_format(utc_wallclock(ts), "yyyyMMddHHmmss")
+    return F.regexp_replace(F.substring(utc_text(ts), 1, 19), "[^0-9]", "")
 
 
 def offset_number(text: ColumnLike) -> Column:

@@ -180,7 +180,9 @@ def range_continuity(audit: DataFrame) -> DataFrame:
     order = Window.partitionBy("batch_ctrl_key", "partition").orderBy(
         "job_start_time", "job_id", "from_offset", "till_offset"
     )
-    paired = runs.withColumn("previous_till_offset", F.lag("till_offset").over(order))
+    # the highest offset so far: a run may re-land a small range inside an earlier one
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    paired = runs.withColumn("previous_till_offset", F.max("till_offset").over(earlier))
     expected = F.col("previous_till_offset") + 1
     status = F.when(F.col("from_offset") < expected, F.lit("overlap")).when(
         F.col("from_offset") > expected, F.lit("gap")

@@ -92,7 +92,7 @@ def rejected_updates(parsed: DataFrame, need_id: bool = True) -> DataFrame:
     """Update rows that are skipped, with the reason (for the run's report)."""
     reason = F.when(~F.col("ok"), F.lit("not_a_json_object"))
     if need_id:
-        reason = reason.when(~_has("_id"), F.lit("no_id"))
+        reason = reason.when(~_has("_id") | F.col("u._id").isNull(), F.lit("no_id"))
     return parsed.select("upd_seq", "doc", "received_at", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )

@@ -31,16 +31,20 @@ def acknowledge(
     control_id: str,
     consumer: str,
     now: dt.datetime,
+    read: DataFrame | None = None,
 ) -> DataFrame:
     """Acknowledge what ``consumer`` has read: one ack per partition read.
 
-    The rows read are exactly what :func:`consumer_read` returns; each
+    ``read`` is the rows that the consumer processed.  Pass them whenever an
+    ingest may have committed since they were read; without them the read is
+    repeated here and covers what has landed by now.  Each
     acknowledgement carries the highest offset read in its partition and a
     new ``ack_id``.  The acks are appended to the log; reading alone never
     moves a cursor.  Returns the new acknowledgements.
     """
     acks = ack_log.read()
-    read = consumer_read(control, acks, raw, control_id, consumer)
+    if read is None:
+        read = consumer_read(control, acks, raw, control_id, consumer)
     new = consumers.acknowledgements(read, control_id, consumer, now, next_ack_id(acks))
     ack_log.append(new)
     return ack_log.read().where(

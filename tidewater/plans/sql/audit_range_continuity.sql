@@ -6,8 +6,9 @@ WITH runs AS (
            e.value AS from_offset, till_offset[e.key] AS till_offset
     FROM (SELECT *, unnest(map_entries(from_offset)) AS e FROM runs)
 ), paired AS (
-    SELECT *, lag(till_offset) OVER (PARTITION BY batch_ctrl_key, "partition"
-                                     ORDER BY job_start_time, job_id, from_offset, till_offset NULLS FIRST) AS previous_till_offset
+    SELECT *, max(till_offset) OVER (PARTITION BY batch_ctrl_key, "partition"
+                                     ORDER BY job_start_time, job_id, from_offset, till_offset NULLS FIRST
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_till_offset
     FROM ranges
 )
 SELECT batch_ctrl_key, "partition", job_id, job_start_time, previous_till_offset, from_offset,

@@ -142,17 +142,25 @@ class RawTable:
         ``batch`` has the seven raw columns.  Rows are sorted by partition
         and offset inside each write task so row-group offset statistics
         are tight.  A failed job commits nothing and raises.  A registered
-        table picks up new date partitions at once.
+        table lists the batch's date partitions before their files are
+        written, so that a run that dies in between leaves nothing unseen.
         """
+        stored = self.to_store(batch)
+        if self.is_registered():
+            parts = stored.select(*RAW_PARTITION_COLUMNS).distinct().where("topic IS NOT NULL").collect()
+            for r in parts:
+                topic = r["topic"].replace("\\", "\\\\").replace("'", "\\'")
+                self.spark.sql(
+                    f"ALTER TABLE {_quote_ident(self.store_name)} ADD IF NOT EXISTS "
+                    f"PARTITION (topic = '{topic}', processed_date = '{r['processed_date']}')"
+                )
         (
-            self.to_store(batch)
+            stored
             .sortWithinPartitions(*RAW_PARTITION_COLUMNS, "partition", "offset_num")
             .write.mode("append")
             .partitionBy(*RAW_PARTITION_COLUMNS)
             .parquet(self.path)
         )
-        if self.is_registered():
-            self.spark.catalog.recoverPartitions(self.store_name)
 
     # -- catalog -----------------------------------------------------------
 
