@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +41,8 @@ def text_slices(
             row = stop
     # the worker lives on and may next run something else
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def binary_array(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:

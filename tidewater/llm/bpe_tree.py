@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.batches import text_slices
+
 #: How the vocabulary's texts are split before merging: contractions, letters,
 #: numbers, other signs, white space.
 PATTERN = (
@@ -107,7 +109,7 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = _tree(ranks_path)
-        for batch in batches:
+        for batch in text_slices(batches, 1, 1 << 20):
             ids = [tree.encode(text or "") for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -127,7 +129,7 @@ def decode_documents(coded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = _tree(ranks_path)
-        for batch in batches:
+        for batch in text_slices(batches, 2, 1 << 20):
             texts = [
                 tree.decode(np.frombuffer(ids, "<u4").tolist())
                 for ids in batch.column("ids").to_pylist()
