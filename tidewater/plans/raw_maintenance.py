@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.envelope import decode_envelope, stamp_processed
-from tidewater.operators.control import find_control
-from tidewater.operators.offsets import above_cursor, cursor_dict
-from tidewater.plans.ingest import read_batch, stage_snapshot
+from tidewater.operators.control import find_control, merge_fields
+from tidewater.operators.offsets import above_cursor, cursor_dict, offset_ranges
+from tidewater.plans.ingest import RANGES_DDL, read_batch, stage_snapshot
 from tidewater.sinks.control_store import ControlStore
 from tidewater.sinks.raw_table import RawTable
 from tidewater.sinks.storage import Storage
@@ -88,15 +88,18 @@ def full_reload(
     """
     messages = topic_scan(spark, source, topic)
     raw.replace_topic(topic, stamp_processed(decode_envelope(messages), now))
-    last = messages.groupBy("topic", "partition").agg(F.max("offset").alias("last"))
-    new_map = last.groupBy(F.col("topic").alias("_topic")).agg(
+    # from the landed rows: a second read of a live topic would see later messages
+    landed = raw.stored().where(F.col("topic") == F.lit(topic))
+    ranges = spark.createDataFrame(offset_ranges(landed, F.col("offset_num")).collect(), RANGES_DDL)
+    last = ranges.groupBy(F.col("topic").alias("_topic")).agg(
         F.map_from_entries(
-            F.collect_list(F.struct(F.col("partition").cast("string"), F.col("last")))
+            F.collect_list(F.struct(F.col("partition").cast("string"), F.col("till_offset")))
         ).alias("new_till")
     )
-    current = find_control(controls.read(), topic, group)
-    if not current.isEmpty():
-        updated = current.join(new_map, current["topic_name"] == new_map["_topic"]).select(
+
+    def pointed(documents: DataFrame) -> DataFrame:
+        own = find_control(documents, topic, group)
+        fields = own.join(last, own["topic_name"] == last["_topic"]).select(
             "_id",
             F.map_zip_with(
                 F.coalesce("till_offset", F.create_map().cast("map<string,bigint>")),
@@ -105,6 +108,7 @@ def full_reload(
             ).alias("till_offset"),
             F.lit(now).cast("timestamp").alias("kafka_update_timestamp"),
         )
-        controls.merge(updated)
-    return raw.rows()
+        return merge_fields(documents, fields)
 
+    controls.change(pointed)
+    return raw.rows()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,19 +39,28 @@ class ControlStore:
             [tuple(document.get(c) for c in CONTROL_COLUMNS)], CONTROL_DDL
         )
 
+    @staticmethod
+    def _whole(documents: DataFrame) -> DataFrame:
+        """One row per topic and group, so a single file rather than one per shuffle partition."""
+        return documents.select(*CONTROL_COLUMNS).coalesce(1)
+
     def save(self, documents: DataFrame) -> int:
-        """Publish ``documents`` as the whole control table.
+        """Publish ``documents`` as the whole control table."""
+        return self.table.write(self._whole(documents))
+
+    def change(self, edit: Callable[[DataFrame], DataFrame]) -> int:
+        """Publish ``edit(current documents)``.
 
-        The table holds one row per topic and group, so it is written as a
-        single file rather than one small file per shuffle partition.
+        Jobs that change different documents at the same time all succeed: the
+        slower one's edit is applied again to the newer documents.
         """
-        return self.table.write(documents.select(*CONTROL_COLUMNS).coalesce(1))
+        return self.table.update(lambda current: self._whole(edit(current)))
 
     def replace(self, documents: DataFrame) -> int:
         """Replace whole documents by ``_id`` and insert new ones."""
-        current = self.read()
-        return self.save(ctl.replace_by_id(current, documents.select(*CONTROL_COLUMNS)))
+        documents = documents.select(*CONTROL_COLUMNS)
+        return self.change(lambda current: ctl.replace_by_id(current, documents))
 
     def merge(self, updates: DataFrame) -> int:
         """Overwrite only the fields ``updates`` carries for each ``_id``."""
-        return self.save(ctl.merge_fields(self.read(), updates))
+        return self.change(lambda current: ctl.merge_fields(current, updates))

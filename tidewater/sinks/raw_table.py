@@ -10,8 +10,8 @@ exactly the seven raw columns.
 Retention drops whole date partitions: a static-partition ``INSERT
 OVERWRITE`` of an expired partition with no rows makes Spark remove its
 files, and ``ALTER TABLE ... DROP PARTITION`` removes it from the catalog.
-Replacing one topic is a static overwrite of ``topic=<t>``, which leaves
-every other topic's files untouched.
+Rewriting partitions is a dynamic overwrite, which leaves the old files until
+all new ones are written.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import offset_number, utc_date
+from tidewater.operators.sizing import small_side
 from tidewater.schemas import RAW_COLUMNS, RAW_PARTITION_COLUMNS, RAW_STORE_COLUMNS, RAW_STORE_DDL
 
 _STORE_COLUMNS = RAW_STORE_COLUMNS
@@ -55,6 +56,11 @@ def split_table_name(name: str) -> tuple[str, str]:
     return parts[0], parts[1]
 
 
+def _partitions_of(stored: DataFrame) -> set[tuple[str | None, dt.date | None]]:
+    """(topic, processing date) of rows in stored form."""
+    return {tuple(row) for row in stored.select(*RAW_PARTITION_COLUMNS).distinct().collect()}
+
+
 @contextlib.contextmanager
 def _static_overwrite(spark: SparkSession) -> Iterator[None]:
     """Run the block with static partition overwrite (only named partitions)."""
@@ -147,13 +153,7 @@ class RawTable:
         """
         stored = self.to_store(batch)
         if self.is_registered():
-            parts = stored.select(*RAW_PARTITION_COLUMNS).distinct().where("topic IS NOT NULL").collect()
-            for r in parts:
-                topic = r["topic"].replace("\\", "\\\\").replace("'", "\\'")
-                self.spark.sql(
-                    f"ALTER TABLE {_quote_ident(self.store_name)} ADD IF NOT EXISTS "
-                    f"PARTITION (topic = '{topic}', processed_date = '{r['processed_date']}')"
-                )
+            self._add_partitions(_partitions_of(stored))
         (
             stored
             .sortWithinPartitions(*RAW_PARTITION_COLUMNS, "partition", "offset_num")
@@ -162,6 +162,12 @@ class RawTable:
             .parquet(self.path)
         )
 
+    def _add_partitions(self, partitions: set[tuple[str | None, dt.date | None]]) -> None:
+        """List partitions in the catalog; those known already stay as they are."""
+        if partitions:
+            specs = " ".join(f"PARTITION ({self._spec(topic, day)})" for topic, day in partitions)
+            self.spark.sql(f"ALTER TABLE {_quote_ident(self.store_name)} ADD IF NOT EXISTS {specs}")
+
     # -- catalog -----------------------------------------------------------
 
     def is_registered(self) -> bool:
@@ -218,10 +224,12 @@ class RawTable:
             )
         return found
 
-    def _spec(self, topic: str, day: dt.date) -> str:
-        return f"topic = {_quote_text(topic)}, processed_date = DATE '{day.isoformat()}'"
+    def _spec(self, topic: str | None, day: dt.date | None) -> str:
+        topic_text = "NULL" if topic is None else _quote_text(topic)
+        day_text = "NULL" if day is None else f"DATE '{day.isoformat()}'"
+        return f"topic = {topic_text}, processed_date = {day_text}"
 
-    def _remove_partitions(self, expired: list[tuple[str, dt.date]]) -> None:
+    def _remove_partitions(self, expired: list[tuple[str | None, dt.date | None]]) -> None:
         """Remove every row of the given (topic, date) partitions, files included.
 
         Each partition is overwritten with no rows (Spark deletes its files);
@@ -262,23 +270,53 @@ class RawTable:
         self._remove_partitions(expired)
         return len(expired)
 
+    def _rewrite(self, stored: DataFrame, replaced: set[tuple[str | None, dt.date | None]]) -> None:
+        """Make ``stored`` the only rows of the ``replaced`` partitions.
+
+        Spark moves the new files into place after all of them are written, so
+        a failing task leaves every old row.  Partitions without a new row are
+        emptied last; a run that dies before that is put right by running it
+        again.  ``stored`` may be read from these partitions.
+        """
+        written = _partitions_of(stored)
+        self._add_partitions(written)
+        (
+            stored.sortWithinPartitions(*RAW_PARTITION_COLUMNS, "partition", "offset_num")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*RAW_PARTITION_COLUMNS)
+            .parquet(self.path)
+        )
+        self.spark.catalog.refreshTable(self.store_name)
+        self._remove_partitions(sorted(replaced - written, key=str))
+
     def replace_topic(self, topic: str, rows: DataFrame) -> None:
         """Replace every stored row of ``topic`` with ``rows`` (seven raw columns).
 
-        A static overwrite of ``topic=<topic>`` with dynamic processing
-        dates: Spark removes that topic's files only, then writes the new
-        rows.  ``rows`` must not be read from this table.
+        Other topics' files are untouched, and the topic's old rows stay when
+        the new ones cannot be written.
         """
         if not self.is_registered():
             self.register()
-        view = "tidewater_topic_rows"
-        self.to_store(rows.where(F.col("topic") == F.lit(topic))).select(
-            *_DATA_COLUMNS, "processed_date"
-        ).createOrReplaceTempView(view)
-        store = _quote_ident(self.store_name)
-        with _static_overwrite(self.spark):
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {store} PARTITION (topic = {_quote_text(topic)}, processed_date) "
-                f"SELECT * FROM {view}"
-            )
-        self.spark.catalog.recoverPartitions(self.store_name)
+        stored = self.to_store(rows.where(F.col("topic") == F.lit(topic)))
+        self._rewrite(stored, {part for part in self.partitions() if part[0] == topic})
+
+    def erase(self, topic: str, keys: DataFrame) -> None:
+        """Remove the rows of ``topic`` that have a value and one of ``keys`` (column ``key``).
+
+        Only processing dates that hold such rows are rewritten, and a failed
+        run loses no row.  Nothing may land in the topic meanwhile.
+        """
+        if not self.is_registered():
+            self.register()
+        keys = small_side(keys.select("key").distinct())
+        own = self.stored().where(F.col("topic") == F.lit(topic))
+        dates = _partitions_of(own.where("value IS NOT NULL").join(keys, "key", "left_semi"))
+        if not dates:
+            return
+        inside = F.lit(False)
+        for _topic, day in dates:
+            inside |= F.col("processed_date").eqNullSafe(F.lit(day))
+        erased = keys.withColumn("_erased", F.lit(True))
+        kept = own.where(inside).join(erased, "key", "left").where("_erased IS NULL OR value IS NULL")
+        self._rewrite(kept.select(*_STORE_COLUMNS), dates)

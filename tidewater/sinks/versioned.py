@@ -3,29 +3,33 @@
 Overwriting a Parquet folder that the same job reads fails and empties it,
 and an overwrite that dies half way loses the old rows.  A
 :class:`VersionedTable` therefore writes each new state to a fresh folder
-``<root>/v=<n>-<unique>`` and only then appends ``(n, folder)`` to the
-table's version log ``<root>/_versions``.  Readers take the latest logged
-version, so a failed write leaves the previous state current, and a folder
-left by a job that died before logging is never read.  One writer per table
-is assumed; older versions are kept for audit and rollback.
+``<root>/v=<n>-<unique>`` and only then creates the file
+``<root>/_versions/<n>``, which names that folder.  Readers take the highest
+version, so a failed write leaves the previous state current.  A version file
+can be created only once: of two writers that start from the same state one
+succeeds, and the other is told so and can apply its change to the new state.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import random
+import threading
+import time
 import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_LOG_DDL = "version BIGINT, path STRING, committed_at TIMESTAMP, rows BIGINT"
+#: File systems other than HDFS test and create a file in two steps.
+_PUBLISHING = threading.Lock()
+#: Age at which a version file without content counts as left by a dead writer.
+_ABANDONED_SECONDS = 60
 
 
-def _missing(error: AnalysisException) -> bool:
-    text = str(error)
-    return "PATH_NOT_FOUND" in text or "Path does not exist" in text
+class VersionConflict(RuntimeError):
+    """Another writer published the version that this write was to become."""
 
 
 class VersionedTable:
@@ -36,78 +40,78 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self._read_version: int | None = None
-        self._known: tuple[int, str] | None = None
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_versions"
+    def _hadoop(self, path: str) -> tuple:
+        """Hadoop's file system and path object of ``path``."""
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), found
 
-    def _current(self, refresh: bool = False) -> tuple[int, str] | None:
-        """(version, folder) of the latest logged version.
-
-        The answer is remembered until this object writes; with one writer
-        per table nothing else changes it, and every write re-reads the log
-        to detect a writer that published meanwhile.
-        """
-        if self._known is not None and not refresh:
-            return self._known
-        try:
-            row = (
-                self.spark.read.schema(_LOG_DDL)
-                .parquet(self.log_path)
-                .agg(F.max(F.struct("version", "committed_at", "path")).alias("v"))
-                .first()
-            )
-        except AnalysisException as error:
-            if _missing(error):
-                return None
-            raise
-        if row is None or row["v"] is None:
+    def _current(self) -> tuple[int, str] | None:
+        """(version, folder) of the latest published version."""
+        files, log = self._hadoop(f"{self.root}/_versions")
+        if not files.exists(log):
             return None
-        self._known = (int(row["v"]["version"]), row["v"]["path"])
-        return self._known
+        entries = [e.getPath() for e in files.listStatus(log) if e.getLen() > 0]
+        if not entries:
+            return None
+        latest = max(entries, key=lambda path: int(path.getName()))
+        stream = files.open(latest)
+        try:
+            folder = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return int(latest.getName()), f"{self.root}/{folder}"
 
-    def current_version(self, refresh: bool = False) -> int | None:
+    def current_version(self) -> int | None:
         """Highest committed version, or None when the table was never written."""
-        current = self._current(refresh)
+        current = self._current()
         return None if current is None else current[0]
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
+    def _at(self, folder: str) -> DataFrame:
+        reader = self.spark.read
+        if self.schema:
+            reader = reader.schema(self.schema)
+        return reader.parquet(folder)
+
     def read(self) -> DataFrame:
         """The current state; an error if the table does not exist."""
         current = self._current()
         if current is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
         self._read_version, folder = current
-        reader = self.spark.read
-        if self.schema:
-            reader = reader.schema(self.schema)
-        return reader.parquet(folder)
+        return self._at(folder)
 
     def write(self, rows: DataFrame) -> int:
         """Publish ``rows`` as the new state; returns the new version number.
 
-        The new version follows the one this object last read (optimistic
-        concurrency): if another writer published that version meanwhile,
-        this write fails instead of hiding it.  The row count is observed
-        during the write, not read back.
+        The new version follows the one this object last read: if another
+        writer published meanwhile, this raises :class:`VersionConflict`
+        instead of hiding that writer's rows.
         """
         base = self._read_version if self._read_version is not None else self.current_version()
-        version = (base or 0) + 1
-        folder = f"{self.root}/v={version}-{uuid.uuid4().hex[:12]}"
-        observation = Observation(f"rows_{uuid.uuid4().hex}")
-        observed = rows.select(*(self.schema_columns() or rows.columns)).observe(
-            observation, F.count(F.lit(1)).alias("rows")
-        )
-        observed.write.mode("errorifexists").parquet(folder)
-        if (self.current_version(refresh=True) or 0) >= version:
-            raise RuntimeError(f"{self.root}: version {version} was published by another writer")
-        self._log(version, folder, int(observation.get["rows"]))
-        self._read_version = version
-        self._known = (version, folder)
-        return version
+        self._read_version = self._write_after(rows, base or 0)
+        return self._read_version
+
+    def update(self, change: Callable[[DataFrame], DataFrame], attempts: int = 20) -> int:
+        """Publish ``change(current rows)``; returns the new version number.
+
+        When another writer is faster, the change is applied again to what
+        that writer published, so neither is lost.
+        """
+        for attempt in range(1, attempts + 1):
+            current = self._current()
+            if current is None:
+                raise FileNotFoundError(f"no committed version under {self.root}")
+            try:
+                return self._write_after(change(self._at(current[1])), current[0])
+            except VersionConflict:
+                if attempt == attempts:
+                    raise
+                time.sleep(random.uniform(0, 0.1 * attempt))
+        raise ValueError("attempts must be positive")
 
     def append(self, rows: DataFrame) -> int:
         """Add rows to the current state in place (insert-only changes).
@@ -128,7 +132,32 @@ class VersionedTable:
             return None
         return [f.name for f in StructType.fromDDL(self.schema).fields]
 
-    def _log(self, version: int, folder: str, rows: int) -> None:
-        now = dt.datetime.now(dt.timezone.utc)
-        entry = self.spark.createDataFrame([(version, folder, now, rows)], _LOG_DDL)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+    def _write_after(self, rows: DataFrame, base: int) -> int:
+        version = base + 1
+        folder = f"v={version}-{uuid.uuid4().hex[:12]}"
+        rows.select(*(self.schema_columns() or rows.columns)).write.mode("errorifexists").parquet(
+            f"{self.root}/{folder}"
+        )
+        self._publish(version, folder)
+        return version
+
+    def _publish(self, version: int, folder: str) -> None:
+        """Create the version's file, or raise if it is there already."""
+        files, entry = self._hadoop(f"{self.root}/_versions/{version}")
+        with _PUBLISHING:
+            abandoned = False
+            if files.exists(entry):
+                status = files.getFileStatus(entry)
+                age = time.time() - status.getModificationTime() / 1000
+                abandoned = status.getLen() == 0 and age > _ABANDONED_SECONDS
+            try:
+                stream = files.create(entry, abandoned)
+            except Py4JJavaError as error:
+                if "AlreadyExists" not in error.java_exception.getClass().getName():
+                    raise
+                message = f"{self.root}: version {version} was published by another writer"
+                raise VersionConflict(message) from error
+            try:
+                stream.write(bytearray(folder.encode()))
+            finally:
+                stream.close()

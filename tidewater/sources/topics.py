@@ -114,6 +114,36 @@ def start_predicate(starts: Mapping[int, int] | None, offset: Column | None = No
     return reduce(lambda a, b: a | b, ranges, unbounded)
 
 
+def broker_partitions(spark: SparkSession, source: TopicSource, topic: str) -> list[int]:
+    """Partitions that ``topic`` has on the broker, asked of its admin client.
+
+    ``kafka.`` options of the source (security settings for example) apply.
+    """
+    settings = spark._jvm.java.util.Properties()
+    settings.setProperty("bootstrap.servers", source.brokers)
+    for name, value in source.options.items():
+        if name.startswith("kafka."):
+            settings.setProperty(name.removeprefix("kafka."), str(value))
+    admin = spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+    try:
+        topics = spark._jvm.java.util.Collections.singletonList(topic)
+        found = admin.describeTopics(topics).allTopicNames().get().get(topic)
+        return sorted(p.partition() for p in found.partitions())
+    finally:
+        admin.close()
+
+
+def broker_starts(topic: str, starts: Mapping[int, int] | None, partitions: Iterable[int]) -> str:
+    """``startingOffsets`` of the broker source: exactly the topic's ``partitions``.
+
+    The source refuses a list that leaves one out or names another.  A
+    partition without a start, or with a negative one, begins at the first
+    message still kept.
+    """
+    known = {p: s for p, s in (starts or {}).items() if s is not None and s >= 0}
+    return json.dumps({topic: {str(p): int(known.get(p, EARLIEST)) for p in sorted(set(partitions))}})
+
+
 def topic_scan_from_offsets(
     spark: SparkSession,
     source: TopicSource,
@@ -127,14 +157,14 @@ def topic_scan_from_offsets(
     ``-2`` (or any negative start, or no start at all) means the first
     message still kept.  A start below the first kept offset reads from that
     offset unless ``fail_on_data_loss`` is set; a start beyond the end reads
-    nothing.  The broker source must be told every partition, so callers
-    pass ``partitions`` there and gaps are filled with ``-2``.
+    nothing.  ``partitions`` are those of a broker's topic, asked of the
+    broker when not given.
     """
     starts = dict(starts or {})
     if source.is_broker:
-        wanted = set(partitions or []) | set(starts)
-        spec = {str(p): (int(starts[p]) if starts.get(p, -1) >= 0 else EARLIEST) for p in wanted}
-        starting = json.dumps({topic: spec}) if spec else "earliest"
+        if partitions is None:
+            partitions = broker_partitions(spark, source, topic)
+        starting = broker_starts(topic, starts, partitions)
         return _broker_reader(spark, source, topic, starting, fail_on_data_loss)
 
     log = read_log(spark, source).where(F.col("topic") == F.lit(topic))
