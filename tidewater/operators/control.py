@@ -173,6 +173,52 @@ def seed_controls(
     )
 
 
+def controls_from_audit(runs: DataFrame) -> DataFrame:
+    """Control documents as the audit records of their ingest runs leave them.
+
+    ``till_offset`` is the highest offset ever committed per partition,
+    ``from_offset`` the lowest one of the latest run.  Table name and path
+    come from the latest run that has them.  Repeated records change nothing.
+    """
+    keys = ["_id", "topic_name", "product_grp"]
+    empty = F.create_map().cast("map<string,bigint>")
+    bounds = F.map_zip_with(
+        F.coalesce("from_offset", empty), F.coalesce("till_offset", empty),
+        lambda _p, low, high: F.struct(low.alias("low"), high.alias("high")),
+    )
+    # counted backwards, so that the smallest struct is the latest run's
+    age = -F.unix_micros("job_start_time")
+
+    def latest(value: str) -> F.Column:
+        return F.min(F.when(F.col(value).isNotNull(), F.struct("age", F.col(value).alias("value"))))
+
+    parts = (
+        runs.select(F.col("batch_ctrl_key").alias("_id"), "topic_name", "product_grp", age.alias("age"),
+                    "kafka_update_timestamp", "raw_table_name", "raw_table_path",
+                    F.explode_outer(bounds).alias("part", "bound"))
+        .select("*", "bound.*")
+        .groupBy(*keys, "part")
+        .agg(F.min("age").alias("age"), F.max("kafka_update_timestamp").alias("committed"),
+             latest("raw_table_name").alias("name"), latest("raw_table_path").alias("path"),
+             latest("low").alias("low"), F.max("high").alias("high"))
+    )
+    whole = parts.groupBy(*keys).agg(
+        F.min("age").alias("age"), F.max("committed").alias("kafka_update_timestamp"),
+        F.min("name").alias("name"), F.min("path").alias("path"),
+        F.collect_list(F.when(F.col("part").isNotNull(), F.struct("part", "low", "high"))).alias("parts"),
+    )
+    newest = F.filter("parts", lambda p: p["low"]["age"] == F.col("age"))
+    reached = F.filter("parts", lambda p: p["high"].isNotNull())
+    return whole.select(
+        *keys,
+        F.map_from_entries(F.transform(newest, lambda p: F.struct(p["part"], p["low"]["value"]))).alias("from_offset"),
+        F.map_from_entries(F.transform(reached, lambda p: F.struct(p["part"], p["high"]))).alias("till_offset"),
+        F.col("name.value").alias("raw_table_name"),
+        F.col("path.value").alias("raw_table_path"),
+        "kafka_update_timestamp",
+    )
+
+
 def replace_by_id(current: DataFrame, documents: DataFrame, key: str = "_id") -> DataFrame:
     """Replace whole documents with the same key, insert the others."""
     kept = current.join(documents.select(key), key, "left_anti")

@@ -138,6 +138,22 @@ def resume_offsets(control: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def broker_start_offsets(control: DataFrame, messages: DataFrame) -> DataFrame:
+    """Start offsets of each control as a map that names exactly its topic's partitions.
+
+    Controls whose topic has no partition give no row.
+    """
+    partitions = messages.select("topic", "partition").distinct()
+    controls = small_side(control.select("_id", "topic_name", F.col("till_offset").alias("stored")))
+    start = next_start(F.try_element_at("stored", F.col("partition").cast("string")))
+    return (
+        partitions.join(controls, F.col("topic") == F.col("topic_name"))
+        .select("_id", "topic_name", "partition", start.alias("start"))
+        .groupBy("_id", "topic_name")
+        .agg(_partition_map("start").alias("start_offsets"))
+    )
+
+
 def resume_offsets_legacy(control: DataFrame) -> DataFrame:
     """Start offsets by the original rule, for partitions named in the map only."""
     return exploded_cursors(control).select(

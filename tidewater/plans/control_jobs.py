@@ -11,7 +11,7 @@ from tidewater.operators import audit as audit_ops
 from tidewater.operators import control as ctl
 from tidewater.operators.offsets import offset_ranges
 from tidewater.plans.ingest import collect_ranges, commit_run, read_batch
-from tidewater.schemas import AUDIT_DDL, CONTROL_COLUMNS
+from tidewater.schemas import AUDIT_DDL, CONTROL_COLUMNS, CONTROL_DDL
 from tidewater.session import run_folder
 from tidewater.sinks.control_store import ControlStore
 from tidewater.sinks.logs import AppendLog
@@ -96,3 +96,15 @@ def batch_audit(
         & (F.col("job_start_time") == F.lit(now).cast("timestamp"))
     )
     return written
+
+
+def control_recovery(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Rebuild lost control documents from the audit records and store them.
+
+    They go to a new control store at ``store_path`` (default: a new folder
+    below the shared one).  Settings that audit records lack are null.
+    """
+    rebuilt = ctl.controls_from_audit(read_table(spark, tables_dir, "audit_runs"))
+    store = ControlStore(spark, store_path or run_folder(spark, "recovered_controls"))
+    store.save(spark.createDataFrame([], CONTROL_DDL).unionByName(rebuilt, allowMissingColumns=True))
+    return store.read().select(*rebuilt.columns)

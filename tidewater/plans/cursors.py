@@ -32,6 +32,14 @@ def resume_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def broker_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start positions that each control hands to a broker read."""
+    return offsets.broker_start_offsets(
+        read_table(spark, tables_dir, "offset_control"),
+        read_table(spark, tables_dir, "topic_messages"),
+    )
+
+
 def resume_offsets_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next start offsets by the original rule."""
     return offsets.resume_offsets_legacy(read_table(spark, tables_dir, "offset_control"))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.envelope import decode_envelope, stamp_processed
 from tidewater.operators.control import find_control, merge_fields
+from tidewater.operators.entities import deleted_keys
 from tidewater.operators.offsets import above_cursor, cursor_dict, offset_ranges
 from tidewater.plans.ingest import RANGES_DDL, read_batch, stage_snapshot
 from tidewater.sinks.control_store import ControlStore
 from tidewater.sinks.raw_table import RawTable
 from tidewater.sinks.storage import Storage
-from tidewater.sources.topics import TopicSource, read_log, topic_scan
+from tidewater.sources.topics import TopicSource, read_log, topic_rows, topic_scan
 
 
 def append_batch(
@@ -48,6 +49,16 @@ def purge(raw: RawTable, as_of: dt.date, days: int | None = 15) -> DataFrame:
     return raw.rows()
 
 
+def erase_deleted_keys(spark: SparkSession, source: TopicSource, raw: RawTable, topic: str) -> DataFrame:
+    """Carry a compacted topic's deletion markers through to the raw table.
+
+    Values of deleted keys are removed from storage, the markers stay.
+    Returns the raw table afterwards.
+    """
+    raw.erase(topic, deleted_keys(topic_rows(spark, source, topic), topic))
+    return raw.rows()
+
+
 def snapshot_batch(
     spark: SparkSession,
     source: TopicSource,
