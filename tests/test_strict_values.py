@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.payload import json_object_text
 from tidewater.functions.text import job_id_text, utc_date, utc_text
+from tidewater.operators import documents
 from tidewater.operators.audit import range_continuity
-from tidewater.schemas import AUDIT_DDL
+from tidewater.schemas import AUDIT_DDL, DOCUMENT_DDL
 
 
 def test_only_one_whole_object_is_a_json_object(spark):
@@ -39,3 +40,14 @@ def test_a_small_range_landed_again_leaves_no_gap(spark):
     ]
     found = range_continuity(spark.createDataFrame(rows, AUDIT_DDL)).collect()
     assert [(r["status"], r["from_offset"]) for r in found] == [("overlap", 50)]
+
+
+def test_a_field_of_another_type_is_reported_and_keeps_the_stored_value(spark):
+    # made up for the test: one stored document and two updates of it
+    docs = spark.createDataFrame([("a", "t", None, None, 5, None, None, None)], DOCUMENT_DDL)
+    rows = [(1, '{"_id":"a","viewers":"many","title":null}'), (2, '{"_id":"a","tags":"x"}')]
+    updates = spark.createDataFrame(rows, "upd_seq BIGINT, doc STRING").withColumn("received_at", F.current_timestamp())
+    parsed = documents.parse_updates(updates)
+    merged = documents.merge_documents(docs, parsed).first()
+    assert (merged["viewers"], merged["title"]) == (5, None)
+    assert {r["reason"] for r in documents.rejected_updates(parsed).collect()} == {"mistyped:viewers", "mistyped:tags"}

@@ -70,17 +70,25 @@ def tag_counts(docs: DataFrame) -> DataFrame:
 def parse_updates(updates: DataFrame) -> DataFrame:
     """Parse update records once: validity, field presence and typed fields.
 
-    Adds ``ok`` (the text is one JSON object), ``keys`` (its top-level
-    field names) and ``u`` (the typed fields of the collection).  Rows that
+    Adds ``ok`` (the text is one JSON object), ``u`` (the typed fields of the
+    collection), ``mistyped`` (fields whose value has another type) and
+    ``keys`` (the names of all other top-level fields).  Rows that
     share an ``upd_seq`` are copies and are kept once.
     """
     parsed = updates.distinct().withColumn(
         "ok", F.coalesce(json_object_text(F.col("doc")), F.lit(False))
     )
-    return parsed.withColumn(
-        "keys", F.when(F.col("ok"), F.json_object_keys("doc"))
-    ).withColumn(
-        "u", F.when(F.col("ok"), F.from_json("doc", DOCUMENT_UPDATE_DDL))
+    parsed = parsed.withColumn("u", F.when(F.col("ok"), F.from_json("doc", DOCUMENT_UPDATE_DDL)))
+    mistyped = F.array_compact(
+        F.array(
+            *(
+                F.when(F.col(f"u.{name}").isNull() & F.get_json_object("doc", f"$.{name}").isNotNull(), F.lit(name))
+                for name in DOCUMENT_UPDATABLE
+            )
+        )
+    )
+    return parsed.withColumn("mistyped", F.when(F.col("ok"), mistyped)).withColumn(
+        "keys", F.when(F.col("ok"), F.array_except(F.json_object_keys("doc"), "mistyped"))
     )
 
 
@@ -89,10 +97,11 @@ def _has(field: str) -> Column:
 
 
 def rejected_updates(parsed: DataFrame, need_id: bool = True) -> DataFrame:
-    """Update rows that are skipped, with the reason (for the run's report)."""
+    """Update rows that are skipped, or have a skipped field, with the reason."""
     reason = F.when(~F.col("ok"), F.lit("not_a_json_object"))
     if need_id:
         reason = reason.when(~_has("_id") | F.col("u._id").isNull(), F.lit("no_id"))
+    reason = reason.when(F.size("mistyped") > 0, F.concat(F.lit("mistyped:"), F.array_join("mistyped", ",")))
     return parsed.select("upd_seq", "doc", "received_at", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )

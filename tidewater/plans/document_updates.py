@@ -44,7 +44,7 @@ def insert_from_updates(
     new_docs = docs_ops.insert_documents(current, parsed, run_id)
     if not new_docs.join(current.select("_id"), "_id", "left_semi").isEmpty():
         raise RuntimeError("a generated document id is already in use; rerun with another run id")
-    _report_rejects(spark, parsed.where(~F.col("ok")), False, rejects_path, run_id)
+    _report_rejects(spark, parsed.where(~F.col("ok") | (~F.array_contains("keys", "_id") & (F.size("mistyped") > 0))), False, rejects_path, run_id)
     collection.append(new_docs)
     return collection.read().select(*DOCUMENT_COLUMNS)
 
@@ -62,7 +62,7 @@ def upsert_collection(
     ``mode="merge"`` overwrites only the supplied fields.  The old version
     stays current until the new one is written, so a failed write loses
     nothing.  Records that are not JSON objects or lack ``_id`` are skipped
-    and reported.  Returns the collection afterwards.
+    and reported, and so are fields of a wrong type.  Returns the collection afterwards.
     """
     parsed = docs_ops.parse_updates(updates)
     current = collection.read()
