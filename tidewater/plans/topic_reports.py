@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import reports, sequence
+from tidewater.operators import payload_fields, reports, sequence
 from tidewater.schemas import MESSAGE_KEY
 from tidewater.session import ensure_checkpoint_dir, run_folder
 from tidewater.sources.tables import read_table
@@ -106,3 +106,8 @@ def ingest_backfill_runs(
 def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How evenly each topic's messages spread over its partitions."""
     return reports.partition_skew(_log(spark, tables_dir))
+
+
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of each topic's payloads, to notice when a producer changes its format."""
+    return payload_fields.payload_schema(_log(spark, tables_dir))
