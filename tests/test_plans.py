@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from support import dataset
 from tidewater.operators.offsets import above_cursor
-from tidewater.schemas import RAW_DDL
+from tidewater.schemas import MESSAGE_KEY, RAW_DDL
 from tidewater.sinks import RawTable
 from tidewater.sources.tables import log_source
 from tidewater.sources.topics import topic_scan_from_offsets
@@ -125,3 +125,9 @@ def test_registered_raw_table_prunes_in_the_catalog(spark, scratch):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "PartitionFilters: [" in plan and "processed_date" in plan.split("PartitionFilters: [")[1]
     assert sorted(r["offset"] for r in df.collect()) == ["1", "2"]
+
+
+def test_positions_alone_are_read_for_offset_ranges(spark):
+    df = topic_scan_from_offsets(spark, log_source(dataset("sf0.01")), "orders_eu", {0: 100}, columns=MESSAGE_KEY)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<topic:string,partition:int,offset:bigint>" in plan

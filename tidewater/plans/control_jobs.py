@@ -11,7 +11,7 @@ from tidewater.operators import audit as audit_ops
 from tidewater.operators import control as ctl
 from tidewater.operators.offsets import offset_ranges
 from tidewater.plans.ingest import collect_ranges, commit_run, read_batch
-from tidewater.schemas import AUDIT_DDL, CONTROL_COLUMNS, CONTROL_DDL
+from tidewater.schemas import AUDIT_DDL, CONTROL_COLUMNS, CONTROL_DDL, MESSAGE_KEY
 from tidewater.session import run_folder
 from tidewater.sinks.control_store import ControlStore
 from tidewater.sinks.logs import AppendLog
@@ -37,7 +37,7 @@ def commit_batch(
     control = controls.row(control_id).first()
     if control is None:
         raise ctl.ControlLookupError(f"no control document {control_id!r}")
-    batch = read_batch(spark, source, control.asDict(recursive=True))
+    batch = read_batch(spark, source, control.asDict(recursive=True), MESSAGE_KEY)
     commit_run(controls, control_id, collect_ranges(spark, batch), now)
     return controls.row(control_id)
 
@@ -87,7 +87,7 @@ def batch_audit(
     doc = control.first()
     if doc is None:
         raise ctl.ControlLookupError(f"no control document {control_id!r}")
-    batch = read_batch(spark, log_source(tables_dir), doc.asDict(recursive=True))
+    batch = read_batch(spark, log_source(tables_dir), doc.asDict(recursive=True), MESSAGE_KEY)
     record = audit_ops.batch_audit_record(control, offset_ranges(batch, F.col("offset")), now, workflow)
     log = AppendLog(spark, audit_path or run_folder(spark, "audit"), AUDIT_DDL)
     log.append(record)

@@ -9,7 +9,7 @@ the same seven columns, so everything downstream is source-agnostic.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -151,6 +151,7 @@ def topic_scan_from_offsets(
     starts: Mapping[int, int] | None,
     partitions: Iterable[int] | None = None,
     fail_on_data_loss: bool = False,
+    columns: Sequence[str] = MESSAGE_COLUMNS,
 ) -> DataFrame:
     """Messages of ``topic`` from an inclusive start offset per partition.
 
@@ -158,7 +159,10 @@ def topic_scan_from_offsets(
     message still kept.  A start below the first kept offset reads from that
     offset unless ``fail_on_data_loss`` is set; a start beyond the end reads
     nothing.  ``partitions`` are those of a broker's topic, asked of the
-    broker when not given.
+    broker when not given.  Jobs that count messages only name the
+    ``columns`` of their position, so that no payload of an exported log is
+    shuffled to drop repeated copies.  A broker has no copies, so its reads
+    keep all columns.
     """
     starts = dict(starts or {})
     if source.is_broker:
@@ -180,4 +184,4 @@ def topic_scan_from_offsets(
             lost = [r["partition"] for r in firsts if bounded[r["partition"]] < r["first"]]
             if lost:
                 raise RuntimeError(f"offsets of {topic} partitions {sorted(lost)} have expired")
-    return distinct_messages(log.where(start_predicate(starts)))
+    return distinct_messages(log.where(start_predicate(starts)).select(*columns))
