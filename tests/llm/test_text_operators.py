@@ -141,6 +141,16 @@ def test_near_duplicates_by_brute_force(spark):
     assert near_dedup.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_near_duplicates_within_a_shared_template(spark):
+    # 88 of 100 words are in all texts, which is just too few; one more is shared by two texts each
+    template = [f"all{i}" for i in range(88)]
+    texts = [
+        " ".join([*template, f"pair{i // 2}", *(f"own{i}x{j}" for j in range(11))]) for i in range(300)
+    ]
+    found = near_dedup.near_duplicates(table(spark, texts), words=1, percent=80).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i in range(300)}
+
+
 def test_secrets_and_their_complements(spark):
     key, access = "Ab1" * 13 + "x", "AKIA" + "Z9" * 8
     texts = [None, f"password: secret: {'q' * 20}", f"é {access} then {key}", key, f"{access} {'w ' * 300}{key}", "f" * 16]

@@ -1,4 +1,8 @@
-"""Near duplicates: MinHash buckets, star-shaped candidates, links confirmed on full sets."""
+"""Near duplicates: MinHash buckets, links confirmed on full sets.
+
+Buckets propose star-shaped candidates first.  What these leave apart inside a
+bucket is settled by an exact join on the rarest shingles.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.batches import binary_array, text_slices
+from tidewater.llm.batches import binary_array, text_slices, value_bytes
 from tidewater.llm.components import connected_components
 from tidewater.llm.shingles import BANDS, band_hashes, shingle_sets
 from tidewater.llm.staging import stage
@@ -18,6 +22,8 @@ from tidewater.operators.sizing import small_side
 
 #: Different centres that the bands of one round give to a large group.
 ORDERS = 5
+#: Leading bits of a shingle that choose the counter for how common it is.
+COUNTER_BITS = 20
 
 
 def _sketches(texts: DataFrame, words: int) -> DataFrame:
@@ -83,6 +89,94 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(compare, "a BIGINT, b BIGINT")
 
 
+def _commonness(sets: DataFrame) -> np.ndarray:
+    """How many shingles of ``sets`` fall on each counter."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in text_slices(batches):
+            shingles = value_bytes(batch.column(1)).view(np.uint64)
+            np.add.at(total, (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
+
+    counted = sets.mapInArrow(count, "counter BIGINT, n BIGINT").groupBy("counter").agg(F.sum("n").alias("n"))
+    found, total = counted.toArrow(), np.zeros(1 << COUNTER_BITS, np.int64)
+    total[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
+def _sharing_rare(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``apart`` (``member``, ``component``) that can be similar across components.
+
+    With the shingles of all sets in one order, rarest first, the first one
+    that two similar sets share has at least as many after it in both as they
+    must share besides.  So it lies among the first few of each set, and the
+    join needs only those.  The counters just choose the order: whatever they
+    hold, no similar pair is missed.
+    """
+    own = stage(sets.join(small_side(apart.withColumnRenamed("member", "doc_id")), "doc_id"), "apart-sets")
+    common = _commonness(own)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            places, picked, sizes = [], [], []
+            for raw in batch.column(1).to_pylist():
+                shingles = np.frombuffer(raw, np.uint64)
+                n = common[(shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
+                order = np.argsort(n, kind="stable")[: len(shingles) - -(-percent * len(shingles) // 100) + 1]
+                place = np.flatnonzero(n[order] > 1)
+                places.append(place)
+                picked.append(shingles[order[place]].view(np.int64))
+                sizes.append(len(shingles))
+            rows = np.repeat(np.arange(len(sizes)), [len(p) for p in places])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate(picked)),
+                    batch.column(0).take(pa.array(rows)),
+                    batch.column(2).take(pa.array(rows)),
+                    pa.array(np.array(sizes)[rows]),
+                    pa.array(np.array(sizes)[rows] - np.concatenate(places)),
+                ],
+                names=["shingle", "member", "component", "size", "rest"],
+            )
+
+    # rest: the shingle itself and all after it
+    schema = "shingle BIGINT, member BIGINT, component BIGINT, size BIGINT, rest BIGINT"
+    rare = stage(own.select("doc_id", "shingles", "component").mapInArrow(rarest, schema), "rare")
+    groups = rare.groupBy("shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main")
+    )
+    rare = stage(
+        rare.join(stage(groups.where("low < high").select("shingle", "main"), "rare-groups"), "shingle").select(
+            *rare.columns, (F.col("component") == F.col("main")).alias("in_main")
+        ),
+        "rare-shared",
+    )
+    # the smaller of two similar sets has the shared shingle even earlier
+    small = rare.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size")).alias("small")
+    large = rare.alias("large")
+    similar = (
+        (F.col("small.component") != F.col("large.component"))
+        & (F.struct("small.size", "small.member") < F.struct("large.size", "large.member"))
+        & (
+            (100 + percent) * F.least("small.rest", "large.rest")
+            >= percent * (F.col("small.size") + F.col("large.size"))
+        )
+    )
+
+    def across(small: DataFrame, large: DataFrame) -> DataFrame:
+        same = F.col("small.shingle") == F.col("large.shingle")
+        return small.join(large, same & similar).select(
+            F.col("small.member").alias("centre"), F.col("large.member").alias("member")
+        )
+
+    # a shingle's largest component never meets itself
+    return across(small, large.where("NOT in_main")).unionByName(
+        across(small.where("NOT in_main"), large.where("in_main"))
+    ).distinct()
+
+
 def near_duplicates(
     docs: DataFrame,
     words: int = 5,
@@ -102,7 +196,10 @@ def near_duplicates(
     nothing further.  Classes that share a bucket are compared with the
     bucket's centres only: the smallest id, and one more by an order that
     differs between bands.  Buckets that still hold several components are
-    compared with other centres until a round finds no new link.
+    compared with other centres while a tenth of these pairs are links.  Then all
+    pairs of their members that lie in different components and share enough
+    of their rarest shingles are compared, so similar documents that share a
+    bucket always end in one component.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = stage(_sketches(texts, words), "sketches")
@@ -123,7 +220,7 @@ def near_duplicates(
     candidates = buckets.select(F.col("member").alias("doc_id")).distinct()
     sets = stage(_sets(texts.join(small_side(stage(candidates, "candidates")), "doc_id"), words), "sets")
 
-    links, labels, turn = None, None, 0
+    links, labels, turn, paying = None, None, 0, True
     while True:
         rows = buckets.withColumn("component", F.col("member"))
         if labels:
@@ -139,18 +236,26 @@ def near_duplicates(
             F.max("component").alias("high"),
         )
         centres = stage(centres.where("low < high").select("bucket", F.explode("centres").alias("centre")), "centres")
-        pairs = (
-            rows.join(centres, "bucket")
-            .where("component != centre.component")
-            .where(100 * F.least("size", "centre.size") >= percent * F.greatest("size", "centre.size"))
-            .select(F.col("centre.member").alias("centre"), "member")
-            .distinct()
-        )
-        found = stage(_confirmed(stage(pairs, "pairs"), sets, percent), "confirmed")
-        if found.isEmpty():
+        if paying:
+            pairs = (
+                rows.join(centres, "bucket")
+                .where("component != centre.component")
+                .where(100 * F.least("size", "centre.size") >= percent * F.greatest("size", "centre.size"))
+                .select(F.col("centre.member").alias("centre"), "member")
+                .distinct()
+            )
+        else:
+            apart = rows.join(centres.select("bucket").distinct(), "bucket").select("member", "component")
+            pairs = _sharing_rare(stage(apart.distinct(), "apart"), sets, percent)
+        pairs = stage(pairs, "pairs")
+        found = stage(_confirmed(pairs, sets, percent), "confirmed")
+        n_found = found.count()
+        if n_found:
+            links = links.unionByName(found) if links else found
+            labels = connected_components(links)
+        if not paying:
             break
-        links = links.unionByName(found) if links else found
-        labels = connected_components(links)
+        paying = n_found > 0 and 10 * n_found >= pairs.count()
         turn += 1
 
     named = classes.select("digest", "copies", F.col("member").alias("node"))
