@@ -161,6 +161,14 @@ def test_secrets_and_their_complements(spark):
     assert secrets.redact(table(spark, [])).count() == 0
 
 
+def test_secret_key_right_after_an_equals_sign(spark):
+    # made-up credentials
+    access, key = "AKIA" + "Q7" * 8, "aB3/" * 10
+    text = f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}\n"
+    [row] = secrets.redact(table(spark, [text])).collect()
+    assert row.text == "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\n"
+
+
 def test_chat_examples_read_back(spark):
     odd = r"\### Assistant: </turn> <turn user>\s\l ok"
     rows = [

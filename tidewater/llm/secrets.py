@@ -27,7 +27,7 @@ STRONG = [
 #: Parts that are reported only beside complementary ones.
 WEAK = [
     ("login", r"""(?i:user|username|login|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]+""", 0, 1),
-    ("key", r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
+    ("key", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
     ("endpoint", r"""[a-z][a-z0-9+.-]{1,20}://[^\x20\x09-\x0D"'<>]+""", 0, 1),
 ]
 KINDS = [kind for kind, *_ in STRONG + WEAK]
