@@ -206,6 +206,20 @@ def test_language_on_held_out_texts(spark):
     assert language_id.train(docs.limit(0)).languages == ["und"]
 
 
+def test_language_rejects_texts_in_no_known_language(spark):
+    def words(letters, seed, n=20):
+        return ["".join(random.Random(seed * 99 + j).choices(letters, k=5)) for j in range(n)]
+
+    letters = {"one": "abcde", "two": "vwxyz"}
+    known = [(i, " ".join(words(letters[k], i)), k) for i, k in enumerate(["one", "two"] * 60)]
+    # other words, with one in five from a known language
+    foreign = [(1000 + i, " ".join(words("fghijklmn", i, 16) + words("abcde", i, 4)), None) for i in range(20)]
+    docs = spark.createDataFrame(known + foreign, "doc_id LONG, text STRING, lang STRING")
+    model = language_id.train(docs.where("doc_id < 80"), steps=400)
+    found = docs.where("doc_id >= 80").select("doc_id", model.predict(docs.text).accepted.alias("ok")).collect()
+    assert all(r.ok == (r.doc_id < 1000) for r in found)
+
+
 def test_unigram_counts_equal_the_library():
     from tokenizers import Tokenizer, models
 

@@ -3,8 +3,9 @@
 Every text is the average of the embeddings of its hashed byte n-grams; a
 linear softmax over it names the language.  Both are trained by stochastic
 gradient descent on a bounded sample of labelled rows.  A text is rejected
-when it has no letter or when its calibrated probability is below nearly all
-that the model gives to texts it did not train on.
+when it has no letter, when its calibrated probability is below nearly all
+that the model gives to texts it did not train on, or when its n-grams are
+unusual for the language: the softmax alone is often sure about texts in none.
 """
 
 from __future__ import annotations
@@ -62,12 +63,18 @@ def _features(texts: pa.Array) -> pa.Array:
 
 @dataclass
 class LanguageModel:
-    """Scores of every bucket for every language, and the limit below which texts are rejected."""
+    """Scores of every bucket for every language, and the limits below which texts are rejected.
+
+    ``usual`` tells how much more frequent a bucket is in a language than if
+    all buckets were equally frequent, as a logarithm.
+    """
 
     languages: list[str]
     scores: np.ndarray
     bias: np.ndarray
+    usual: np.ndarray
     least: float
+    least_usual: float = 0.0
 
     def probabilities(self, means: np.ndarray) -> np.ndarray:
         logits = means + self.bias
@@ -87,7 +94,7 @@ class LanguageModel:
         @F.arrow_udf(kind)
         def named(texts: pa.Array) -> pa.Array:
             texts = pc.fill_null(texts, "")
-            means = []
+            means, usual = [], []
             for part in text_slices([pa.record_batch([texts], names=["text"])], 0, 1 << 20):
                 bucket, owner = _ngrams(part.column(0))
                 total = np.maximum(1, np.bincount(owner, minlength=part.num_rows))
@@ -96,12 +103,15 @@ class LanguageModel:
                     for k in range(len(self.languages))
                 ]
                 means.append(np.stack(sums, axis=1))
+                language = (means[-1] + self.bias).argmax(axis=1)
+                usual.append(np.bincount(owner, self.usual[bucket, language[owner]], part.num_rows) / total)
             odds = self.probabilities(np.concatenate(means)) if means else np.zeros((0, 1))
             letters = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
             best = np.array([*self.languages, UNDETERMINED])[np.where(letters, odds.argmax(axis=1), -1)]
             score = np.where(letters, odds.max(axis=1), 0.0)
+            known = np.concatenate([np.zeros(0), *usual]) >= self.least_usual
             return pa.StructArray.from_arrays(
-                [pa.array(best, pa.string()), pa.array(score), pa.array(letters & (score >= self.least))],
+                [pa.array(best, pa.string()), pa.array(score), pa.array(letters & known & (score >= self.least))],
                 names=["language", "score", "accepted"],
             )
 
@@ -124,8 +134,7 @@ def train(
     with the smallest hashes of ``id_col``.  The driver sees the n-gram
     shares of the sample, ``BUCKETS`` floats a row.  One row in five is held
     back to calibrate the scores: one factor sharpens or flattens them, and
-    the limit for acceptance lies well below the lowest score of a right
-    answer.  Without labelled texts the model knows no language but ``und``
+    the limits for acceptance lie well below the scores of right answers.  Without labelled texts the model knows no language but ``und``
     and accepts every text with a letter.
     """
     rows = labelled.where(f"`{text_col}` RLIKE '\\\\p{{L}}' AND `{language_col}` IS NOT NULL")
@@ -144,7 +153,7 @@ def train(
         .collect()
     )
     if not sample:
-        return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1)), np.zeros(1), 0.0)
+        return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1)), np.zeros(1), np.zeros((BUCKETS, 1)), 0.0)
     languages = sorted({r["language"] for r in sample})
     shares = np.stack([np.frombuffer(r["shares"], np.float32) for r in sample])
     truth = np.array([languages.index(r["language"]) for r in sample])
@@ -172,15 +181,23 @@ def train(
     # averaging is linear, so each bucket has its scores once and for all
     scores = embeddings @ weights
     means = shares[held] @ scores
+    frequency = np.stack([shares[learn][truth[learn] == k].sum(axis=0) for k in range(len(languages))], axis=1)
+    frequency = frequency / np.maximum(1, frequency.sum(axis=0)) + 0.01 / BUCKETS
+    usual = np.log(frequency * BUCKETS)
 
     def loss(factor: float) -> float:
-        odds = LanguageModel(languages, scores, bias * factor, 0).probabilities(means * factor)
+        odds = LanguageModel(languages, scores, bias * factor, usual, 0).probabilities(means * factor)
         return float(-np.log(np.maximum(odds[np.arange(len(means)), truth[held]], 1e-9)).mean())
 
     factor = min(2.0 ** np.arange(-4, 5), key=loss)
-    model = LanguageModel(languages, scores * factor, bias * factor, 0.0)
+    model = LanguageModel(languages, scores * factor, bias * factor, usual, 0.0)
     odds = model.probabilities(means * factor)
-    right = odds.max(axis=1)[odds.argmax(axis=1) == truth[held]]
+    hit = odds.argmax(axis=1) == truth[held]
+    right = odds.max(axis=1)[hit]
     chance = 1 / len(languages)
     model.least = chance + 0.25 * (float(right.min(initial=1.0)) - chance)
+    if hit.any():
+        # halfway from evenly spread n-grams to the least usual texts but for one in a hundred
+        own = (shares[held] @ usual)[hit, truth[held][hit]]
+        model.least_usual = 0.5 * float(np.quantile(own, 0.01))
     return model
