@@ -9,6 +9,7 @@ defaults to the environment variable ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,15 @@ from tidewater.llm import (
     bpe_tree,
     exact_dedup,
     language_id,
+    lexical_search,
     near_dedup,
     packing,
     secrets,
     token_files,
     unigram_counts,
+    url_filter,
 )
+from tidewater.llm.url_examples import labelled_urls
 from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
@@ -124,3 +128,31 @@ def unigram_token_counts(
     return unigram_counts.token_counts(
         read_table(spark, tables_dir, "documents"), _tokenizer(tokenizers, "piece_bpe_32k.model")
     )
+
+
+def ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that fit the terms of each benchmark item best."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+#: Hosts and paths whose pages are judged already.
+URL_RULES = [
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+]
+
+
+def page_verdicts(
+    spark: SparkSession, tables_dir: str, rules: Sequence[tuple[str, str]] = URL_RULES
+) -> DataFrame:
+    """Whether each page may be used, by its address alone: ``allow`` or ``block``."""
+    url = F.col("url")
+    model = url_filter.train(labelled_urls(spark))
+    return url_filter.judge(
+        read_table(spark, tables_dir, "pages").select("page_id", url_filter.host_of(url).alias("host"), url_filter.path_of(url).alias("path")),
+        model,
+        rules,
+    )
