@@ -113,10 +113,10 @@ def test_a_failing_append_stops_only_its_control(spark, scratch, monkeypatch):
     audit = AppendLog(spark, f"{scratch}/audit", AUDIT_DDL)
     land = ingest.land
 
-    def sometimes(raw, rows, topic, cursors):
+    def sometimes(raw, rows, topic, cursors, now):
         if topic == "orders":
             raise OSError("disk full")
-        land(raw, rows, topic, cursors)
+        land(raw, rows, topic, cursors, now)
 
     monkeypatch.setattr(ingest, "land", sometimes)
     now = DAY + dt.timedelta(days=1)

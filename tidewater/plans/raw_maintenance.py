@@ -11,7 +11,7 @@ from tidewater.operators.envelope import decode_envelope, stamp_processed
 from tidewater.operators.control import find_control, merge_fields
 from tidewater.operators.entities import deleted_keys
 from tidewater.operators.offsets import above_cursor, cursor_dict, offset_ranges
-from tidewater.plans.ingest import RANGES_DDL, read_batch, stage_snapshot
+from tidewater.plans.ingest import RANGES_DDL, landing_date, read_batch, stage_snapshot
 from tidewater.sinks.control_store import ControlStore
 from tidewater.sinks.raw_table import RawTable
 from tidewater.sinks.storage import Storage
@@ -33,7 +33,7 @@ def append_batch(
     batch = read_batch(spark, source, control)
     if batch.isEmpty():
         return raw.rows()
-    raw.append(stamp_processed(decode_envelope(batch), now))
+    raw.append(stamp_processed(decode_envelope(batch), now), [(landing_date(now), control["topic_name"])])
     return raw.rows()
 
 
@@ -49,6 +49,12 @@ def purge(raw: RawTable, as_of: dt.date, days: int | None = 15) -> DataFrame:
     return raw.rows()
 
 
+def compact(raw: RawTable) -> DataFrame:
+    """Merge the small files of each topic and processing date; returns the raw table afterwards."""
+    raw.compact()
+    return raw.rows()
+
+
 def erase_deleted_keys(spark: SparkSession, source: TopicSource, raw: RawTable, topic: str) -> DataFrame:
     """Carry a compacted topic's deletion markers through to the raw table.
 

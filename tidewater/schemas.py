@@ -33,12 +33,12 @@ RAW_COLUMNS = [
 ]
 
 #: Stored form of the raw table: the seven raw columns, the offset as a
-#: number for range pruning, and the two directory partition columns.
+#: number for range pruning, and the directory partition columns.
 RAW_STORE_DDL = (
     "key STRING, value STRING, `partition` INT, `offset` STRING, `timestamp` STRING, "
-    "processed_timestamp TIMESTAMP, offset_num BIGINT, topic STRING, processed_date DATE"
+    "processed_timestamp TIMESTAMP, offset_num BIGINT, processed_date DATE, topic STRING, file_set STRING"
 )
-RAW_PARTITION_COLUMNS = ["topic", "processed_date"]
+RAW_PARTITION_COLUMNS = ["processed_date", "topic", "file_set"]
 RAW_STORE_COLUMNS = [
     "key",
     "value",
@@ -47,8 +47,7 @@ RAW_STORE_COLUMNS = [
     "timestamp",
     "processed_timestamp",
     "offset_num",
-    "topic",
-    "processed_date",
+    *RAW_PARTITION_COLUMNS,
 ]
 
 #: One control document per (topic, product group).

@@ -1,37 +1,53 @@
 """The raw landing table.
 
-Stored as Parquet under its location, partitioned by ``topic`` and then by
-``processed_date`` (the UTC date of the landing run), with the offset also
+Stored as Parquet under its location, partitioned by ``processed_date`` (the
+UTC date of the landing run), ``topic`` and ``file_set``, with the offset also
 kept as a number (``offset_num``) so offset ranges prune row groups.  The
 catalog holds two objects per table name ``db.table``: the partitioned
 storage table ``db.table_store`` and the view ``db.table`` that shows
 exactly the seven raw columns.
 
-Retention drops whole date partitions: a static-partition ``INSERT
-OVERWRITE`` of an expired partition with no rows makes Spark remove its
-files, and ``ALTER TABLE ... DROP PARTITION`` removes it from the catalog.
-Rewriting partitions is a dynamic overwrite, which leaves the old files until
-all new ones are written.
+A file set is what one write put into one topic and date.  A short list beside
+the table names the sets that no reader may see.  A rewrite adds its new sets
+to the list, writes them, and then publishes a list with the old sets in their
+place: at that moment readers change from old to new files.  Sets that land
+meanwhile are on neither list.  Replaced files stay in storage, unseen, until
+retention removes their date.
+
+Retention overwrites a date with no rows, which makes Spark remove its files
+and its catalog entries.
 """
 
 from __future__ import annotations
 
 import contextlib
 import datetime as dt
-from collections.abc import Iterator
+import uuid
+import zlib
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import offset_number, utc_date
 from tidewater.operators.sizing import small_side
 from tidewater.schemas import RAW_COLUMNS, RAW_PARTITION_COLUMNS, RAW_STORE_COLUMNS, RAW_STORE_DDL
+from tidewater.sinks.versioned import VersionedTable
 
 _STORE_COLUMNS = RAW_STORE_COLUMNS
 _DATA_COLUMNS = [c for c in _STORE_COLUMNS if c not in RAW_PARTITION_COLUMNS]
 
+#: (processing date, topic) of rows.
+Place = tuple[dt.date | None, str | None]
+#: A place and one of its file sets.
+Partition = tuple[dt.date | None, str | None, str]
+
+#: Files below this size count as small, and compaction makes files of about the other.
+SMALL_FILE_BYTES = 32 << 20
+FULL_FILE_BYTES = 256 << 20
+
 
 def _quote_ident(name: str) -> str:
     return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
@@ -56,9 +72,16 @@ def split_table_name(name: str) -> tuple[str, str]:
     return parts[0], parts[1]
 
 
-def _partitions_of(stored: DataFrame) -> set[tuple[str | None, dt.date | None]]:
-    """(topic, processing date) of rows in stored form."""
-    return {tuple(row) for row in stored.select(*RAW_PARTITION_COLUMNS).distinct().collect()}
+def _file_set(write: str, place: Place) -> str:
+    """Name of the file set that ``write`` puts into a place."""
+    text = "/".join(str(part) for part in place if part is not None)
+    return f"{write}-{zlib.crc32(text.encode()):x}"
+
+
+def _with_file_set(stored: DataFrame, write: str) -> DataFrame:
+    """``stored`` with the names that :func:`_file_set` gives."""
+    place = F.crc32(F.concat_ws("/", F.col("processed_date").cast("string"), "topic"))
+    return stored.withColumn("file_set", F.concat(F.lit(f"{write}-"), F.lower(F.hex(place))))
 
 
 @contextlib.contextmanager
@@ -93,6 +116,20 @@ class RawTable:
 
     # -- reading -----------------------------------------------------------
 
+    @property
+    def _unseen(self) -> VersionedTable:
+        """Names of file sets, or of whole writes, that no reader may see."""
+        return VersionedTable(self.spark, f"{self.path}_unseen_files", "name STRING")
+
+    def _visible(self) -> str:
+        """SQL condition that holds for the file sets readers may see."""
+        if not self._unseen.exists():
+            return "true"
+        names = ", ".join(_quote_text(row["name"]) for row in self._unseen.read().collect())
+        if not names:
+            return "true"
+        return f"file_set NOT IN ({names}) AND substring_index(file_set, '-', 1) NOT IN ({names})"
+
     def stored(self) -> DataFrame:
         """Stored rows with ``offset_num`` and the partition columns.
 
@@ -103,16 +140,15 @@ class RawTable:
         path.
         """
         if self.is_registered():
-            return self.spark.table(self.store_name).select(*_STORE_COLUMNS)
+            return self.spark.table(self.store_name).select(*_STORE_COLUMNS).where(self._visible())
         try:
-            return self.spark.read.schema(RAW_STORE_DDL).option("basePath", self.path).parquet(
-                self.path
-            )
+            files = self.spark.read.schema(RAW_STORE_DDL).option("basePath", self.path).parquet(self.path)
         except AnalysisException as error:
             text = str(error)
             if "PATH_NOT_FOUND" in text or "Path does not exist" in text:
                 return self.spark.createDataFrame([], RAW_STORE_DDL)
             raise
+        return files.where(self._visible())
 
     def rows(self) -> DataFrame:
         """The seven raw columns of every stored row."""
@@ -135,37 +171,46 @@ class RawTable:
 
     @staticmethod
     def to_store(batch: DataFrame) -> DataFrame:
-        """Raw rows in stored form: numeric offset and the partition columns."""
+        """Raw rows in stored form but for their file set: numeric offset and processing date."""
         return batch.select(
             *RAW_COLUMNS,
             offset_number("offset").alias("offset_num"),
             utc_date("processed_timestamp").alias("processed_date"),
-        ).select(*_STORE_COLUMNS)
+        )
 
-    def append(self, batch: DataFrame) -> None:
-        """Append raw rows under their topic and processing date.
+    def append(self, batch: DataFrame, places: Iterable[Place] | None = None) -> None:
+        """Append raw rows under their processing date and topic.
 
         ``batch`` has the seven raw columns.  Rows are sorted by partition
         and offset inside each write task so row-group offset statistics
-        are tight.  A failed job commits nothing and raises.  A registered
-        table lists the batch's date partitions before their files are
+        are tight.  A failed job commits nothing and raises.
+
+        A registered table lists the batch's partitions before their files are
         written, so that a run that dies in between leaves nothing unseen.
+        ``places`` names the processing dates and topics of the batch; without
+        it, the batch is computed an extra time to find them.
         """
-        stored = self.to_store(batch)
+        stored, write = self.to_store(batch), uuid.uuid4().hex[:12]
         if self.is_registered():
-            self._add_partitions(_partitions_of(stored))
+            if places is None:
+                places = [tuple(row) for row in stored.select("processed_date", "topic").distinct().collect()]
+            self._add_partitions([(*place, _file_set(write, place)) for place in places])
+        self._write(stored, write)
+
+    def _write(self, stored: DataFrame, write: str) -> None:
         (
-            stored
+            _with_file_set(stored, write)
+            .select(*_STORE_COLUMNS)
             .sortWithinPartitions(*RAW_PARTITION_COLUMNS, "partition", "offset_num")
             .write.mode("append")
             .partitionBy(*RAW_PARTITION_COLUMNS)
             .parquet(self.path)
         )
 
-    def _add_partitions(self, partitions: set[tuple[str | None, dt.date | None]]) -> None:
+    def _add_partitions(self, partitions: Iterable[Partition]) -> None:
         """List partitions in the catalog; those known already stay as they are."""
-        if partitions:
-            specs = " ".join(f"PARTITION ({self._spec(topic, day)})" for topic, day in partitions)
+        specs = " ".join(f"PARTITION ({self._spec(*partition)})" for partition in partitions)
+        if specs:
             self.spark.sql(f"ALTER TABLE {_quote_ident(self.store_name)} ADD IF NOT EXISTS {specs}")
 
     # -- catalog -----------------------------------------------------------
@@ -196,11 +241,11 @@ class RawTable:
                 f"PARTITIONED BY ({partitioned}) LOCATION {_quote_text(self.path)}"
             )
         self.spark.catalog.recoverPartitions(self.store_name)
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {_quote_ident(self.name or '')} AS {self._view_text()}")
+
+    def _view_text(self) -> str:
         projection = ", ".join(f"`{c}`" for c in RAW_COLUMNS)
-        self.spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {_quote_ident(self.name or '')} AS "
-            f"SELECT {projection} FROM {store}"
-        )
+        return f"SELECT {projection} FROM {_quote_ident(self.store_name)} WHERE {self._visible()}"
 
     def _location(self) -> str | None:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote_ident(self.store_name)}").collect()
@@ -209,86 +254,92 @@ class RawTable:
                 return row["data_type"]
         return None
 
-    def partitions(self) -> list[tuple[str | None, dt.date | None]]:
-        """(topic, processing date) of every registered partition."""
+    def partitions(self) -> list[Partition]:
+        """(processing date, topic, file set) of every registered partition."""
+        missing = "__HIVE_DEFAULT_PARTITION__"
         found = []
         for row in self.spark.sql(f"SHOW PARTITIONS {_quote_ident(self.store_name)}").collect():
-            spec = dict(part.split("=", 1) for part in row[0].split("/"))
-            topic = unquote(spec["topic"])
-            day = unquote(spec["processed_date"])
+            spec = {k: unquote(v) for k, v in (part.split("=", 1) for part in row[0].split("/"))}
+            day, topic = spec["processed_date"], spec["topic"]
             found.append(
                 (
-                    None if topic == "__HIVE_DEFAULT_PARTITION__" else topic,
-                    None if day == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(day),
+                    None if day == missing else dt.date.fromisoformat(day),
+                    None if topic == missing else topic,
+                    spec["file_set"],
                 )
             )
         return found
 
-    def _spec(self, topic: str | None, day: dt.date | None) -> str:
-        topic_text = "NULL" if topic is None else _quote_text(topic)
+    def _spec(self, day: dt.date | None, topic: str | None, file_set: str) -> str:
         day_text = "NULL" if day is None else f"DATE '{day.isoformat()}'"
-        return f"topic = {topic_text}, processed_date = {day_text}"
+        topic_text = "NULL" if topic is None else _quote_text(topic)
+        return f"processed_date = {day_text}, topic = {topic_text}, file_set = {_quote_text(file_set)}"
 
-    def _remove_partitions(self, expired: list[tuple[str | None, dt.date | None]]) -> None:
-        """Remove every row of the given (topic, date) partitions, files included.
+    def _empty(self, specs: Iterable[str]) -> None:
+        """Overwrite partitions with no rows: Spark removes their files and catalog entries.
 
-        Each partition is overwritten with no rows (Spark deletes its files);
-        then one catalog statement drops them all.
+        A spec may leave the columns after the first open, and then covers
+        all partitions below.
         """
-        if not expired:
-            return
         view = "tidewater_no_rows"
-        self.spark.createDataFrame([], RAW_STORE_DDL).select(*_DATA_COLUMNS).createOrReplaceTempView(view)
-        store = _quote_ident(self.store_name)
+        self.spark.createDataFrame([], RAW_STORE_DDL).createOrReplaceTempView(view)
         with _static_overwrite(self.spark):
-            for topic, day in expired:
+            for spec in specs:
+                open_columns = [c for c in RAW_PARTITION_COLUMNS if f"{c} = " not in spec]
+                columns = ", ".join(f"`{c}`" for c in _DATA_COLUMNS + open_columns)
                 self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {store} PARTITION ({self._spec(topic, day)}) SELECT * FROM {view}"
+                    f"INSERT OVERWRITE TABLE {_quote_ident(self.store_name)} "
+                    f"PARTITION ({', '.join([spec, *open_columns])}) SELECT {columns} FROM {view}"
                 )
-        specs = ", ".join(f"PARTITION ({self._spec(topic, day)})" for topic, day in expired)
-        self.spark.sql(f"ALTER TABLE {store} DROP IF EXISTS {specs}")
 
     def purge(self, as_of: dt.date, days: int | None, topics: list[str] | None = None) -> int:
         """Delete rows whose processing date is on or before ``as_of - days``.
 
         ``days`` null means 15.  Rows without a processing time stay.  Only
         the given ``topics`` are purged when named.  A table that does not
-        exist is a no-op.  Returns the number of partitions removed;
-        purging again with the same arguments removes nothing.
+        exist is a no-op.  Each date (and named topic) is emptied by one
+        statement, whatever number of runs landed there.  Returns how many
+        topic dates were removed; purging again removes nothing.
         """
         if not self.exists():
             return 0
         if not self.is_registered():
             self.register()
         cutoff = as_of - dt.timedelta(days=15 if days is None else days)
-        expired = [
-            (topic, day)
-            for topic, day in self.partitions()
-            if topic is not None and day is not None and day <= cutoff
-            and (topics is None or topic in topics)
-        ]
-        self._remove_partitions(expired)
+        expired = {
+            (day, topic)
+            for day, topic, _ in self.partitions()
+            if day is not None and day <= cutoff and (topics is None or topic in topics)
+        }
+        if topics is None:
+            self._empty(f"processed_date = DATE '{day}'" for day in sorted({day for day, _ in expired}))
+        else:
+            self._empty(f"processed_date = DATE '{day}', topic = {_quote_text(topic)}" for day, topic in sorted(expired))
         return len(expired)
 
-    def _rewrite(self, stored: DataFrame, replaced: set[tuple[str | None, dt.date | None]]) -> None:
-        """Make ``stored`` the only rows of the ``replaced`` partitions.
+    # -- rewriting ---------------------------------------------------------
 
-        Spark moves the new files into place after all of them are written, so
-        a failing task leaves every old row.  Partitions without a new row are
-        emptied last; a run that dies before that is put right by running it
-        again.  ``stored`` may be read from these partitions.
+    def _hide(self, add: Iterable[str], remove: Iterable[str] = ()) -> None:
+        """Publish the list of unseen file sets with some added and some removed."""
+        added = self.spark.createDataFrame([(name,) for name in add], "name STRING")
+        remove, unseen = list(remove), self._unseen
+        if unseen.exists():
+            unseen.update(lambda names: names.where(~F.col("name").isin(remove)).unionByName(added).distinct().coalesce(1))
+        else:
+            unseen.write(added.coalesce(1))
+        self.spark.sql(f"ALTER VIEW {_quote_ident(self.name or '')} AS {self._view_text()}")
+
+    def _replace(self, replaced: list[str], rows: DataFrame) -> None:
+        """Let readers see ``rows`` (stored form) in place of the file sets ``replaced``.
+
+        A run that dies on the way leaves the old rows in sight; what it had
+        written stays unseen.  ``rows`` may be read from the replaced sets.
         """
-        written = _partitions_of(stored)
-        self._add_partitions(written)
-        (
-            stored.sortWithinPartitions(*RAW_PARTITION_COLUMNS, "partition", "offset_num")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*RAW_PARTITION_COLUMNS)
-            .parquet(self.path)
-        )
-        self.spark.catalog.refreshTable(self.store_name)
-        self._remove_partitions(sorted(replaced - written, key=str))
+        write, written = uuid.uuid4().hex[:12], Observation("file sets")
+        self._hide([write])
+        self._write(rows.observe(written, F.collect_set(F.struct("processed_date", "topic")).alias("places")), write)
+        self._add_partitions([(*place, _file_set(write, place)) for place in written.get["places"]])
+        self._hide(replaced, [write])
 
     def replace_topic(self, topic: str, rows: DataFrame) -> None:
         """Replace every stored row of ``topic`` with ``rows`` (seven raw columns).
@@ -298,25 +349,69 @@ class RawTable:
         """
         if not self.is_registered():
             self.register()
-        stored = self.to_store(rows.where(F.col("topic") == F.lit(topic)))
-        self._rewrite(stored, {part for part in self.partitions() if part[0] == topic})
+        replaced = [file_set for _, own, file_set in self.partitions() if own == topic]
+        self._replace(replaced, self.to_store(rows.where(F.col("topic") == F.lit(topic))))
 
     def erase(self, topic: str, keys: DataFrame) -> None:
         """Remove the rows of ``topic`` that have a value and one of ``keys`` (column ``key``).
 
-        Only processing dates that hold such rows are rewritten, and a failed
-        run loses no row.  Nothing may land in the topic meanwhile.
+        Only file sets that hold such rows are rewritten, and a failed run
+        loses no row.  The replaced files are removed at once, also those
+        that a run left when it died at this point.
         """
         if not self.is_registered():
             self.register()
         keys = small_side(keys.select("key").distinct())
-        own = self.stored().where(F.col("topic") == F.lit(topic))
-        dates = _partitions_of(own.where("value IS NOT NULL").join(keys, "key", "left_semi"))
-        if not dates:
+        listed = {file_set: (day, own) for day, own, file_set in self.partitions()}
+        everything = self.spark.table(self.store_name).where(F.col("topic") == F.lit(topic))
+        holding = everything.where("value IS NOT NULL").join(keys, "key", "left_semi").select("file_set").distinct()
+        found = {row["file_set"] for row in holding.collect()}
+        if not found:
             return
-        inside = F.lit(False)
-        for _topic, day in dates:
-            inside |= F.col("processed_date").eqNullSafe(F.lit(day))
+        own = self.stored().where((F.col("topic") == F.lit(topic)) & F.col("file_set").isin(sorted(found)))
         erased = keys.withColumn("_erased", F.lit(True))
-        kept = own.where(inside).join(erased, "key", "left").where("_erased IS NULL OR value IS NULL")
-        self._rewrite(kept.select(*_STORE_COLUMNS), dates)
+        kept = own.join(erased, "key", "left").where("_erased IS NULL OR value IS NULL")
+        self._replace(sorted(found), kept)
+        self._empty(self._spec(*listed[file_set], file_set) for file_set in sorted(found))
+
+    def compact(self, small: int = SMALL_FILE_BYTES, full: int = FULL_FILE_BYTES) -> int:
+        """Rewrite topic dates that hold several files of less than ``small`` bytes.
+
+        The file sets with small files become one set with files of about
+        ``full`` bytes; all rows stay as they are, repeats included.  Returns
+        the number of topic dates rewritten.  Compacting again finds nothing
+        to do.
+        """
+        if not self.exists():
+            return 0
+        if not self.is_registered():
+            self.register()
+        place, file_set = (F.regexp_extract("path", r"(processed_date=.*)/file_set=([^/]+)/", i) for i in (1, 2))
+        sets = (
+            self.spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet")
+            .load(self.path)
+            .select(place.alias("place"), file_set.alias("file_set"), "length")
+            .where(self._visible())
+            .groupBy("place", "file_set")
+            .agg(F.count_if(F.col("length") < small).alias("small"), F.sum("length").alias("bytes"))
+            .where("small > 0")
+        )
+        places = sets.groupBy("place").agg(
+            F.sum("small").alias("small"),
+            F.greatest(F.lit(1), F.floor(F.sum("bytes") / full)).alias("files"),
+            F.collect_list("file_set").alias("file_sets"),
+        )
+        rewritten = places.where("small > 1").select("files", "file_sets").collect()
+        if not rewritten:
+            return 0
+        files = self.spark.createDataFrame(
+            [(name, row["files"]) for row in rewritten for name in row["file_sets"]], "file_set STRING, files BIGINT"
+        )
+        replaced = [name for row in rewritten for name in row["file_sets"]]
+        rows = self.stored().where(F.col("file_set").isin(replaced)).join(small_side(files), "file_set")
+        share = F.pmod(F.xxhash64("partition", "offset_num"), F.col("files"))
+        tasks = sum(row["files"] for row in rewritten)
+        self._replace(replaced, rows.repartition(tasks, "processed_date", "topic", share))
+        return len(rewritten)
