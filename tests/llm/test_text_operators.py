@@ -151,6 +151,39 @@ def test_near_duplicates_within_a_shared_template(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i in range(300)}
 
 
+def test_templated_texts_are_hardly_compared(spark, monkeypatch):
+    # 80 words in all texts and 20 places with one of ten words each, in three-word shingles
+    pick, compared, confirmed = random.Random(8), [], near_dedup._confirmed
+
+    def watched(pairs, sets, percent):
+        compared[-1] += pairs.count()
+        return confirmed(pairs, sets, percent)
+
+    def filled(i):
+        words = [f"all{j}" if j % 5 else f"place{j}x{pick.randrange(10)}" for j in range(100)]
+        return " ".join(words)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", watched)
+    for n in (400, 800):
+        texts = [filled(i) for i in range(n)]
+        texts[-1] = " ".join([*texts[0].split()[:-1], "changed"])
+        compared.append(0)
+        found = near_dedup.near_duplicates(table(spark, texts), words=3, percent=80).where("NOT kept").collect()
+        assert [(r.doc_id, r.component_id) for r in found] == [(n - 1, 0)]
+    assert compared[1] < 3 * compared[0]
+    assert compared[1] < 0.1 * n * n / 2
+
+
+def test_secrets_are_masked_in_every_row(spark):
+    # made-up credentials
+    one, other = "password = " + "q" * 20, "x " * 9 + "token: " + "z1" * 9 + " end"
+    rows = [(1, one), (1, other), (None, other), (None, None), (2, one), (2, one), (3, "clean")]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    masked = [tuple(r) for r in secrets.redact(docs).collect()]
+    clean = {one: "[secret]", other: "x " * 9 + "[secret] end"}
+    assert sorted(masked, key=repr) == sorted(((i, clean.get(t, t)) for i, t in rows), key=repr)
+
+
 def test_secrets_and_their_complements(spark):
     key, access = "Ab1" * 13 + "x", "AKIA" + "Z9" * 8
     texts = [None, f"password: secret: {'q' * 20}", f"é {access} then {key}", key, f"{access} {'w ' * 300}{key}", "f" * 16]

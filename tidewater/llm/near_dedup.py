@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.batches import binary_array, text_slices, value_bytes
@@ -24,6 +25,8 @@ from tidewater.operators.sizing import small_side
 ORDERS = 5
 #: Leading bits of a shingle that choose the counter for how common it is.
 COUNTER_BITS = 20
+#: Length of a set's parity marks, in words of 64 bits.
+MARKS = 4
 
 
 def _sketches(texts: DataFrame, words: int) -> DataFrame:
@@ -89,6 +92,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(compare, "a BIGINT, b BIGINT")
 
 
+def _parity_marks(shingles: np.ndarray) -> np.ndarray:
+    """For each of some groups of shingles, whether the set has an odd number of them.
+
+    A shingle that only one of two sets has changes one mark, so the marks in
+    which two sets differ are never more than the shingles in which they do.
+    """
+    odd = np.bincount((shingles & np.uint64(64 * MARKS - 1)).astype(np.int64), minlength=64 * MARKS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _commonness(sets: DataFrame) -> np.ndarray:
     """How many shingles of ``sets`` fall on each counter."""
 
@@ -113,14 +126,15 @@ def _sharing_rare(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     that two similar sets share has at least as many after it in both as they
     must share besides.  So it lies among the first few of each set, and the
     join needs only those.  The counters just choose the order: whatever they
-    hold, no similar pair is missed.
+    hold, no similar pair is missed.  Texts from one template may have no rare
+    shingles; there, the parity marks rule out nearly all pairs inside the join.
     """
     own = stage(sets.join(small_side(apart.withColumnRenamed("member", "doc_id")), "doc_id"), "apart-sets")
-    common = _commonness(own)
+    common, marked = _commonness(own), [f"mark{i}" for i in range(MARKS)]
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            places, picked, sizes = [], [], []
+            places, picked, sizes, marks = [], [], [], []
             for raw in batch.column(1).to_pylist():
                 shingles = np.frombuffer(raw, np.uint64)
                 n = common[(shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
@@ -129,6 +143,7 @@ def _sharing_rare(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 places.append(place)
                 picked.append(shingles[order[place]].view(np.int64))
                 sizes.append(len(shingles))
+                marks.append(_parity_marks(shingles))
             rows = np.repeat(np.arange(len(sizes)), [len(p) for p in places])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -137,15 +152,21 @@ def _sharing_rare(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     batch.column(2).take(pa.array(rows)),
                     pa.array(np.array(sizes)[rows]),
                     pa.array(np.array(sizes)[rows] - np.concatenate(places)),
+                    *(pa.array(mark) for mark in np.stack(marks)[rows].T),
                 ],
-                names=["shingle", "member", "component", "size", "rest"],
+                names=["shingle", "member", "component", "size", "rest", *marked],
             )
 
     # rest: the shingle itself and all after it
     schema = "shingle BIGINT, member BIGINT, component BIGINT, size BIGINT, rest BIGINT"
+    schema += "".join(f", {name} BIGINT" for name in marked)
     rare = stage(own.select("doc_id", "shingles", "component").mapInArrow(rarest, schema), "rare")
-    groups = rare.groupBy("shingle").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main")
+    # a component at a time, since a common shingle may have very many
+    groups = (
+        rare.groupBy("shingle", "component")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("shingle")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max_by("component", "n").alias("main"))
     )
     rare = stage(
         rare.join(stage(groups.where("low < high").select("shingle", "main"), "rare-groups"), "shingle").select(
@@ -156,6 +177,9 @@ def _sharing_rare(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     # the smaller of two similar sets has the shared shingle even earlier
     small = rare.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size")).alias("small")
     large = rare.alias("large")
+    differing = reduce(
+        Column.__add__, (F.bit_count(F.col(f"small.{m}").bitwiseXOR(F.col(f"large.{m}"))) for m in marked)
+    )
     similar = (
         (F.col("small.component") != F.col("large.component"))
         & (F.struct("small.size", "small.member") < F.struct("large.size", "large.member"))
@@ -163,6 +187,7 @@ def _sharing_rare(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             (100 + percent) * F.least("small.rest", "large.rest")
             >= percent * (F.col("small.size") + F.col("large.size"))
         )
+        & ((100 + percent) * differing <= (100 - percent) * (F.col("small.size") + F.col("large.size")))
     )
 
     def across(small: DataFrame, large: DataFrame) -> DataFrame:

@@ -93,10 +93,15 @@ def find_secrets(
     the order of :data:`KINDS`.  The matches of one kind never overlap, those
     of different kinds may.  Null and empty texts have no spans.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    return _spans(docs, F.col(id_col).cast("long").alias("doc_id"), F.col(text_col), scope)
+
+
+def _spans(docs: DataFrame, key: Column, text: Column, scope: int) -> DataFrame:
+    """The ``spans`` of every row beside its ``key``, which needs not be unique."""
+    text = F.coalesce(text, F.lit(""))
     found = stage(
         docs.select(
-            F.col(id_col).cast("long").alias("doc_id"),
+            key,
             F.monotonically_increasing_id().alias("row"),
             *[_matches(text, pattern, group).alias(kind) for kind, pattern, group, _ in STRONG + WEAK],
         ),
@@ -124,20 +129,21 @@ def find_secrets(
         .agg(F.array_sort(F.collect_list(F.struct("start", order.alias("rank"), "kind", "end"))).alias("spans"))
     )
     return (
-        found.select("doc_id", "row")
+        found.select(found.columns[0], "row")
         .join(listed, "row", "left")
-        .select("doc_id", F.coalesce("spans", F.array().cast(listed.schema["spans"].dataType)).alias("spans"))
+        .select(found.columns[0], F.coalesce("spans", F.array().cast(listed.schema["spans"].dataType)).alias("spans"))
     )
 
 
-def redact(docs: DataFrame, mask: str = "[secret]", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def redact(docs: DataFrame, mask: str = "[secret]", text_col: str = "text", scope: int = 400) -> DataFrame:
     """``docs`` with every secret in ``text_col`` replaced by ``mask``; all else stays.
 
-    Overlapping spans become one ``mask``.  Spans are matched to rows by id, so
-    every row needs one: a text without an id is left as it is.
+    Overlapping spans become one ``mask``.  Spans follow from the text alone, so
+    they are matched to rows by a digest of it, and ids play no part.
     """
-    found = find_secrets(docs, id_col=id_col, text_col=text_col).where(F.size("spans") > 0)
-    found = stage(found.dropDuplicates(["doc_id"]).toDF("_secret_id", "_secret_spans"), "secrets")
+    digest = F.sha2(F.col(text_col), 256)
+    found = _spans(docs, digest.alias("digest"), F.col(text_col), scope).where(F.size("spans") > 0)
+    found = stage(found.dropDuplicates(["digest"]).toDF("_secret_id", "_secret_spans"), "secrets")
     text = F.col(text_col)
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
 
@@ -156,7 +162,7 @@ def redact(docs: DataFrame, mask: str = "[secret]", id_col: str = "doc_id", text
         step,
         lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))),
     )
-    return docs.join(small_side(found), F.col(id_col) == F.col("_secret_id"), "left").select(
+    return docs.join(small_side(found), digest == F.col("_secret_id"), "left").select(
         *[
             F.when(F.col("_secret_id").isNull(), text).otherwise(clean).alias(c) if c == text_col else F.col(c)
             for c in docs.columns
