@@ -7,6 +7,7 @@ the columns of ``documents``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,20 @@ from tidewater.operators.sizing import small_side
 from tidewater.sources.tables import read_table
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """``docs`` less the rows that ``judged`` (``doc_id``, ``kept``) does not keep."""
-    dropped = stage(judged.where("NOT kept").select("doc_id"), "dropped")
-    return docs.join(small_side(dropped), "doc_id", "left_anti").select(*docs.columns)
+def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps.
+
+    ``judge`` gets the documents with an id of their own for every row, and
+    returns that as ``doc_id`` beside ``kept``.  ``doc_id`` serves as this id
+    unless one is missing or repeated; then the rows are numbered in a copy.
+    """
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR doc_id IS NULL")
+    if repeated.isEmpty():
+        rows = docs.withColumn("_row", F.col("doc_id"))
+    else:
+        rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    dropped = stage(judge(rows).where("NOT kept").select(F.col("doc_id").alias("_row")), "dropped")
+    return rows.join(small_side(dropped), "_row", "left_anti").select(*docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,12 +43,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group with equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs))
+    return _kept(docs, lambda rows: exact_dedup.exact_duplicates(rows, id_col="_row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    return _without(docs, near_dedup.near_duplicates(docs, words=5, percent=80))
+    return _kept(docs, lambda rows: near_dedup.near_duplicates(rows, words=5, percent=80, id_col="_row"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -131,3 +131,13 @@ def test_positions_alone_are_read_for_offset_ranges(spark):
     df = topic_scan_from_offsets(spark, log_source(dataset("sf0.01")), "orders_eu", {0: 100}, columns=MESSAGE_KEY)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint>" in plan
+
+
+def test_latest_messages_read_only_the_payloads_they_return(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = physical(viewer.latest_messages(spark, dataset("sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "Window" not in plan
+    assert "In(offset, [" in plan.split("PushedFilters: ")[1].split(", ReadSchema")[0]

@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.payload import TOMBSTONE, VALID, json_cents, json_text, payload_classification
+from tidewater.functions.payload import TOMBSTONE, VALID, json_cents, json_fields, json_text, payload_classification
 from tidewater.functions.text import normal_form, utc_date, utf8_text
 
 _POSITION = ("timestamp", "partition", "offset")
+#: Payload fields of orders, payments and addresses.
+_FIELDS = ("orderId", "paymentId", "status", "amount", "addressLine1", "city", "postCode")
 
 
 def _parsed(log: DataFrame, topic: str) -> DataFrame:
     """Messages of ``topic`` with their payload ``status`` and parsed ``payload``."""
     rows = log.where(F.col("topic") == F.lit(topic))
     return rows.withColumn("status", payload_classification(F.col("value"))["status"]).withColumn(
-        "payload", F.when(F.col("status") == VALID, F.try_parse_json(F.col("value").cast("string")))
+        "payload",
+        F.when(
+            F.col("status") == VALID,
+            json_fields(F.col("value").cast("string"), ", ".join(f"{name} VARIANT" for name in _FIELDS)),
+        ),
     )
 
 
@@ -23,7 +29,7 @@ def _latest(messages: DataFrame, id_field: str, **fields) -> DataFrame:
     """The newest message of each id; copies of a message fall together."""
     return (
         messages.where(F.col("status") == VALID)
-        .select(json_text(F.col("payload"), f"$.{id_field}").alias("id"), *_POSITION,
+        .select(json_text(F.col("payload")[id_field]).alias("id"), *_POSITION,
                 *(column.alias(name) for name, column in fields.items()))
         .where(F.col("id").isNotNull())
         .groupBy("id")
@@ -42,12 +48,12 @@ def order_payments(log: DataFrame, order_topic: str, payment_topic: str) -> Data
     payload = F.col("payload")
     orders = _latest(
         _parsed(log, order_topic), "orderId",
-        order_status=json_text(payload, "$.status"), order_amount=json_cents(payload, "$.amount"),
+        order_status=json_text(payload["status"]), order_amount=json_cents(payload["amount"]),
     ).withColumnRenamed("id", "order_id")
     payments = _latest(
         _parsed(log, payment_topic), "paymentId",
-        order_id=json_text(payload, "$.orderId"), state=json_text(payload, "$.status"),
-        amount=json_cents(payload, "$.amount"),
+        order_id=json_text(payload["orderId"]), state=json_text(payload["status"]),
+        amount=json_cents(payload["amount"]),
     )
     captured = F.when(normal_form("state") == "captured", F.col("amount"))
     paid = (
@@ -76,7 +82,7 @@ def address_periods(log: DataFrame, topic: str) -> DataFrame:
     and one row a day reach the window over a key's whole history.
     """
     payload = F.col("payload")
-    address = F.struct(*(json_text(payload, f"$.{f}").alias(f) for f in ("addressLine1", "city", "postCode")))
+    address = F.struct(*(json_text(payload[f]).alias(f) for f in ("addressLine1", "city", "postCode")))
     states = (
         _parsed(log, topic)
         .where(F.col("key").isNotNull() & F.col("status").isin(VALID, TOMBSTONE))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.payload import payload_classification
+from tidewater.functions.payload import INVALID, payload_classification
 from tidewater.functions.text import normal_form, utc_date, utf8_text
 from tidewater.schemas import MESSAGE_KEY
 
@@ -120,17 +120,22 @@ def compacted_view(messages: DataFrame) -> DataFrame:
 def classify_payloads(messages: DataFrame) -> DataFrame:
     """Every distinct message as valid, tombstone or invalid, with the reason.
 
-    The original ``value`` bytes are kept so invalid rows can be quarantined.
+    Invalid rows keep their original ``value`` bytes for a quarantine; of all
+    others the value is null, so that no payload is shuffled with them.
     """
-    distinct = messages.select(*MESSAGE_KEY, "key", "value", "timestamp").distinct()
-    return distinct.withColumn("c", payload_classification(F.col("value"))).select(
-        *MESSAGE_KEY,
-        "key",
-        "value",
-        "timestamp",
-        F.col("c.status").alias("status"),
-        F.col("c.reason").alias("reason"),
-        F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint").alias("value_bytes"),
+    kind = payload_classification(F.col("value"))
+    return (
+        messages.withColumn("c", kind)
+        .select(
+            *MESSAGE_KEY,
+            "key",
+            F.when(F.col("c.status") == INVALID, F.col("value")).alias("value"),
+            "timestamp",
+            F.col("c.status").alias("status"),
+            F.col("c.reason").alias("reason"),
+            F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint").alias("value_bytes"),
+        )
+        .distinct()
     )
 
 

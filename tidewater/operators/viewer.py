@@ -16,17 +16,24 @@ def latest_messages(messages: DataFrame, n: int = 20, text_order: bool = False)
     ``2624``.  Ties go to the smaller partition.  ``rank`` 1 is the first.
 
     ``messages`` may hold repeated copies of a message (an exported log):
-    copies share their (offset, partition) and so their dense rank, so
-    ``dense_rank() <= n`` keeps exactly the top ``n`` positions.  Spark
-    evaluates that filter as a per-task group limit before the single
-    final ranking, so no de-duplication shuffle of the topic is needed.
+    copies share their (offset, partition) and so their dense rank.  Positions
+    are ranked alone, with a group limit in every task; then the ``n``
+    messages are read by a filter on their offsets that reaches the scan.
     """
     order_key = F.col("offset").cast("string") if text_order else F.col("offset")
     ordering = Window.orderBy(F.col("_order").desc(), F.col("partition").asc())
-    top = (
-        messages.withColumn("_order", order_key)
+    ranked = (
+        messages.select("partition", "offset", order_key.alias("_order"))
         .withColumn("rank", F.dense_rank().over(ordering).cast("int"))
         .where(F.col("rank") <= n)
+        .select("partition", "offset", "rank")
+        .distinct()
+        .collect()
+    )
+    places = messages.sparkSession.createDataFrame(ranked, "`partition` INT, `offset` BIGINT, rank INT")
+    top = (
+        messages.where(F.col("offset").isin([row["offset"] for row in ranked]))
+        .join(F.broadcast(places), ["partition", "offset"])
         .dropDuplicates(["rank"])
     )
     return decode_envelope_strings(top, keep=["rank"]).select(

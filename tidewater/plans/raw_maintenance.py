@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from tidewater.sinks.raw_table import RawTable
 from tidewater.sinks.storage import Storage
 from tidewater.sources.topics import TopicSource, read_log, topic_rows, topic_scan
 
+log = logging.getLogger(__name__)
+
 
 def append_batch(
     spark: SparkSession,
@@ -76,7 +79,7 @@ def snapshot_batch(
 
     With ``every_row`` the copy holds the log rows after the cursor as
     delivered, repeats included, which is what a broker read returns;
-    otherwise one row per log position.
+    otherwise one row per log position.  The batch is counted from the copy.
     """
     if every_row and not source.is_broker:
         batch = read_log(spark, source).where(
@@ -85,7 +88,9 @@ def snapshot_batch(
         )
     else:
         batch = read_batch(spark, source, control)
-    return stage_snapshot(spark, batch, storage.snapshot_path(control))
+    snapshot = stage_snapshot(spark, batch, storage.snapshot_path(control))
+    log.info("%s: %s messages in the staging copy", control["_id"], snapshot.count())
+    return snapshot
 
 
 def full_reload(

@@ -71,9 +71,7 @@ def payload_json_quarantine(
     quarantine write and the returned report share one scan and one parse.
     """
     target = quarantine_path or run_folder(spark, "quarantine")
-    classified = reports.classify_payloads(_log(spark, tables_dir)).withColumn(
-        "value", F.when(F.col("status") == F.lit("invalid"), F.col("value"))
-    )
+    classified = reports.classify_payloads(_log(spark, tables_dir))
     ensure_checkpoint_dir(spark)
     classified = classified.checkpoint(eager=True)
     (

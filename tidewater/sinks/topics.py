@@ -62,11 +62,11 @@ def publish(envelopes: DataFrame, sink: TopicSink) -> int:
 def published_per_topic(envelopes: DataFrame, sink: TopicSink) -> DataFrame:
     """Publish, then report ``messages_sent`` per topic.
 
-    The per-topic counts come from a grouped count of the envelopes once the
-    write has succeeded (the observed total must match it).
+    The counts per topic read the topic column alone, once, and must add up
+    to what the write observed.
     """
     total = publish(envelopes, sink)
-    counts = envelopes.groupBy("topic").agg(F.count(F.lit(1)).alias("messages_sent"))
-    if counts.agg(F.sum("messages_sent")).first()[0] not in (total, None):
+    counts = envelopes.groupBy("topic").agg(F.count(F.lit(1)).alias("messages_sent")).collect()
+    if sum(row["messages_sent"] for row in counts) != total:
         raise RuntimeError("published count differs from the envelope count")
-    return counts
+    return envelopes.sparkSession.createDataFrame(counts, "topic STRING, messages_sent BIGINT")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.payload import json_cents, json_object_text, json_text, json_whole
+from tidewater.functions.payload import json_cents, json_fields, json_object_text, json_text, json_whole
 from tidewater.functions.text import is_blank, offset_number, strip_space, utc_instant
 from tidewater.schemas import RAW_COLUMNS, RAW_DDL
 from tidewater.sinks.versioned import VersionedTable
@@ -44,17 +44,18 @@ def typed_orders(raw: DataFrame) -> DataFrame:
     text as ``orderId``.  Other fields of an unexpected type are null.
     """
     payload = F.col("payload")
-    order_id = json_text(payload, "$.orderId")
+    fields = ", ".join(f"{name} VARIANT" for name in ("orderId", "userId", "amount", "currency", "status", "lines"))
+    order_id = json_text(payload["orderId"])
     return raw.withColumn(
-        "payload", F.when(json_object_text(F.col("value")), F.try_parse_json("value"))
+        "payload", F.when(json_object_text(F.col("value")), json_fields(F.col("value"), fields))
     ).select(
         *RAW_COLUMNS,
         F.when(~is_blank(order_id), order_id).alias("order_id"),
-        json_whole(payload, "$.userId").alias("user_id"),
-        json_cents(payload, "$.amount").alias("amount"),
-        F.upper(strip_space(json_text(payload, "$.currency"))).alias("currency"),
-        F.upper(strip_space(json_text(payload, "$.status"))).alias("status"),
-        F.transform(F.try_variant_get(payload, "$.lines", "array<variant>"), _line).alias("lines"),
+        json_whole(payload["userId"]).alias("user_id"),
+        json_cents(payload["amount"]).alias("amount"),
+        F.upper(strip_space(json_text(payload["currency"]))).alias("currency"),
+        F.upper(strip_space(json_text(payload["status"]))).alias("status"),
+        F.transform(F.try_variant_get(payload["lines"], "$", "array<variant>"), _line).alias("lines"),
         utc_instant("timestamp").alias("ordered_at"),
         offset_number("offset").alias("offset_num"),
     )
