@@ -1,4 +1,4 @@
-"""Jobs that change a document collection kept as a versioned Parquet table."""
+"""Jobs that change a document collection kept in buckets by ``_id``."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import documents as docs_ops
 from tidewater.schemas import DOCUMENT_COLUMNS
+from tidewater.sinks.bucketed import BucketedTable
 from tidewater.sinks.logs import AppendLog
-from tidewater.sinks.versioned import VersionedTable
 
 #: Rows of update records that were skipped, with the reason.
 REJECT_DDL = "upd_seq BIGINT, doc STRING, received_at TIMESTAMP, reason STRING, run_id STRING"
@@ -26,7 +26,7 @@ def _report_rejects(
 
 def insert_from_updates(
     spark: SparkSession,
-    collection: VersionedTable,
+    collection: BucketedTable,
     updates: DataFrame,
     rejects_path: str | None = None,
     run_id: str | None = None,
@@ -35,7 +35,7 @@ def insert_from_updates(
 
     New documents get fresh ids (see ``insert_documents``); the job fails if
     an id already exists rather than overwrite a document.  The new rows are
-    appended to the current version; malformed records are reported to
+    added beside the stored ones; malformed records are reported to
     ``rejects_path``, not raised.  Returns the collection afterwards.
     """
     run_id = run_id or uuid.uuid4().hex
@@ -45,18 +45,18 @@ def insert_from_updates(
     if not new_docs.join(current.select("_id"), "_id", "left_semi").isEmpty():
         raise RuntimeError("a generated document id is already in use; rerun with another run id")
     _report_rejects(spark, parsed.where(~F.col("ok") | (~F.array_contains("keys", "_id") & (F.size("mistyped") > 0))), False, rejects_path, run_id)
-    collection.append(new_docs)
+    collection.add(new_docs)
     return collection.read().select(*DOCUMENT_COLUMNS)
 
 
 def upsert_collection(
     spark: SparkSession,
-    collection: VersionedTable,
+    collection: BucketedTable,
     updates: DataFrame,
     mode: str,
     rejects_path: str | None = None,
 ) -> DataFrame:
-    """Apply update records by ``_id`` and publish the result as a new version.
+    """Apply update records by ``_id``, rewriting only the buckets they fall into.
 
     ``mode="replace"`` replaces whole documents (omitted fields vanish);
     ``mode="merge"`` overwrites only the supplied fields.  The old version
@@ -65,13 +65,10 @@ def upsert_collection(
     and reported, and so are fields of a wrong type.  Returns the collection afterwards.
     """
     parsed = docs_ops.parse_updates(updates)
-    current = collection.read()
-    if mode == "replace":
-        result = docs_ops.replace_documents(current, parsed)
-    elif mode == "merge":
-        result = docs_ops.merge_documents(current, parsed)
-    else:
+    edits = {"replace": docs_ops.replace_documents, "merge": docs_ops.merge_documents}
+    if mode not in edits:
         raise ValueError(f"mode must be replace or merge, not {mode!r}")
     _report_rejects(spark, parsed, True, rejects_path, uuid.uuid4().hex)
-    collection.write(result)
+    named = parsed.where("ok AND u._id IS NOT NULL").select("u._id")
+    collection.change(named, lambda current: edits[mode](current, parsed))
     return collection.read().select(*DOCUMENT_COLUMNS)

@@ -1,5 +1,6 @@
 """Writers: raw table, control store, versioned tables, logs and topic sinks."""
 
+from tidewater.sinks.bucketed import BucketedTable
 from tidewater.sinks.control_store import ControlStore
 from tidewater.sinks.logs import AppendLog
 from tidewater.sinks.raw_table import RawTable
@@ -9,6 +10,7 @@ from tidewater.sinks.versioned import VersionedTable
 
 __all__ = [
     "AppendLog",
+    "BucketedTable",
     "ControlStore",
     "RawTable",
     "Storage",

@@ -32,22 +32,20 @@ class VersionConflict(RuntimeError):
     """Another writer published the version that this write was to become."""
 
 
-class VersionedTable:
-    """A Parquet table whose every update is a new, atomically published version."""
+class VersionLog:
+    """The published versions below ``root``: a number and a text that says where its rows are."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = schema
-        self._read_version: int | None = None
 
     def _hadoop(self, path: str) -> tuple:
         """Hadoop's file system and path object of ``path``."""
         found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), found
 
-    def _current(self) -> tuple[int, str] | None:
-        """(version, folder) of the latest published version."""
+    def latest(self) -> tuple[int, str] | None:
+        """The latest published version and its text."""
         files, log = self._hadoop(f"{self.root}/_versions")
         if not files.exists(log):
             return None
@@ -57,10 +55,46 @@ class VersionedTable:
         latest = max(entries, key=lambda path: int(path.getName()))
         stream = files.open(latest)
         try:
-            folder = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return int(latest.getName()), f"{self.root}/{folder}"
+        return int(latest.getName()), text
+
+    def publish(self, version: int, text: str) -> None:
+        """Create the version's file, or raise if it is there already."""
+        files, entry = self._hadoop(f"{self.root}/_versions/{version}")
+        with _PUBLISHING:
+            abandoned = False
+            if files.exists(entry):
+                status = files.getFileStatus(entry)
+                age = time.time() - status.getModificationTime() / 1000
+                abandoned = status.getLen() == 0 and age > _ABANDONED_SECONDS
+            try:
+                stream = files.create(entry, abandoned)
+            except Py4JJavaError as error:
+                if "AlreadyExists" not in error.java_exception.getClass().getName():
+                    raise
+                message = f"{self.root}: version {version} was published by another writer"
+                raise VersionConflict(message) from error
+            try:
+                stream.write(bytearray(text.encode()))
+            finally:
+                stream.close()
+
+class VersionedTable:
+    """A Parquet table whose every update is a new, atomically published version."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self._log = VersionLog(spark, root)
+        self._read_version: int | None = None
+
+    def _current(self) -> tuple[int, str] | None:
+        """(version, folder) of the latest published version."""
+        latest = self._log.latest()
+        return latest and (latest[0], f"{self.root}/{latest[1]}")
 
     def current_version(self) -> int | None:
         """Highest committed version, or None when the table was never written."""
@@ -138,26 +172,5 @@ class VersionedTable:
         rows.select(*(self.schema_columns() or rows.columns)).write.mode("errorifexists").parquet(
             f"{self.root}/{folder}"
         )
-        self._publish(version, folder)
+        self._log.publish(version, folder)
         return version
-
-    def _publish(self, version: int, folder: str) -> None:
-        """Create the version's file, or raise if it is there already."""
-        files, entry = self._hadoop(f"{self.root}/_versions/{version}")
-        with _PUBLISHING:
-            abandoned = False
-            if files.exists(entry):
-                status = files.getFileStatus(entry)
-                age = time.time() - status.getModificationTime() / 1000
-                abandoned = status.getLen() == 0 and age > _ABANDONED_SECONDS
-            try:
-                stream = files.create(entry, abandoned)
-            except Py4JJavaError as error:
-                if "AlreadyExists" not in error.java_exception.getClass().getName():
-                    raise
-                message = f"{self.root}: version {version} was published by another writer"
-                raise VersionConflict(message) from error
-            try:
-                stream.write(bytearray(folder.encode()))
-            finally:
-                stream.close()

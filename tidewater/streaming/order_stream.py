@@ -3,7 +3,7 @@
 The stream's checkpoint remembers which raw files were read, so a refresh
 reads only what landed since the last one.  The newest message of an order
 applies, whatever order messages land in; merging a micro-batch a second
-time changes nothing.
+time changes nothing.  A refresh rewrites only the buckets of its orders.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.payload import json_cents, json_fields, json_object_text, json_text, json_whole
 from tidewater.functions.text import is_blank, offset_number, strip_space, utc_instant
 from tidewater.schemas import RAW_COLUMNS, RAW_DDL
-from tidewater.sinks.versioned import VersionedTable
+from tidewater.sinks.bucketed import BucketedTable
 
 ORDER_COLUMNS = ("order_id", "user_id", "amount", "currency", "status", "lines", "ordered_at")
 #: What decides between messages of one order; stored beside the order's columns.
@@ -27,9 +27,9 @@ _ORDER_DDL = (
 )
 
 
-def order_table(spark: SparkSession, path: str) -> VersionedTable:
+def order_table(spark: SparkSession, path: str) -> BucketedTable:
     """The stored order table at ``path``."""
-    return VersionedTable(spark, path, _ORDER_DDL)
+    return BucketedTable(spark, path, _ORDER_DDL, ["order_id"])
 
 
 def _line(line: Column) -> Column:
@@ -72,7 +72,7 @@ def order_stream(
     spark: SparkSession,
     raw_path: str,
     topic: str,
-    table: VersionedTable,
+    table: BucketedTable,
     quarantine_path: str,
     checkpoint_location: str,
     max_files_per_trigger: int | None = None,
@@ -90,10 +90,7 @@ def order_stream(
             unusable = rows.where("order_id IS NULL").select(*RAW_COLUMNS)
             unusable.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
             landed = newest_orders(rows.where("order_id IS NOT NULL"))
-            if table.exists():
-                table.update(lambda current: newest_orders(current.unionByName(landed)))
-            else:
-                table.write(landed)
+            table.change(landed.select("order_id"), lambda current: newest_orders(current.unionByName(landed)))
         finally:
             rows.unpersist()
 
