@@ -146,7 +146,7 @@ def _nearest(anchors: DataFrame, rows: DataFrame, groups: int, k: int, same_labe
     cells = (
         asked.select(columns)
         .unionByName(searched.select(columns))
-        .repartition(groups * BANDS, "cell")
+        .repartitionById(groups * BANDS, F.col("cell").cast("int"))
         .sortWithinPartitions("cell", "is_row", "id", "label", "vector")
     )
     found = cells.mapInArrow(lambda batches: _scan(batches, k, same_label), "anchor BIGINT, window BIGINT, id BIGINT, score BIGINT")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DoubleType, StringType, StructField, StructType
 
 from tidewater.llm.batches import text_slices, value_bytes, value_offsets
+from tidewater.operators.sizing import small_side
 
 BUCKETS = 1 << 13
 NGRAMS = (2, 3, 4)
@@ -138,9 +139,15 @@ def train(
     and accepts every text with a letter.
     """
     rows = labelled.where(f"`{text_col}` RLIKE '\\\\p{{L}}' AND `{language_col}` IS NOT NULL")
-    by_hash = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
+    by_hash = Window.partitionBy("language").orderBy("hash", "id")
+    named = rows.select(F.col(language_col).alias("language"), F.col(id_col).alias("id"))
+    # hashes are spread evenly over 64 bits: twice the share that is wanted leaves few rows to rank
+    share = F.least(F.lit(1.0), (2 * per_language + 100) / F.count(F.lit(1)))
+    limits = named.groupBy("language").agg((share * 2.0**64 - 2.0**63).alias("limit"))
     chosen = (
-        rows.select(F.col(language_col).alias("language"), F.col(id_col).alias("id"))
+        named.withColumn("hash", F.xxhash64("id"))
+        .join(small_side(limits), "language")
+        .where(F.col("hash") <= F.col("limit"))
         .withColumn("nth", F.row_number().over(by_hash))
         .where(F.col("nth") <= per_language)
         .select("id", "nth")

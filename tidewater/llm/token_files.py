@@ -159,7 +159,8 @@ def write_token_files(
     coded = tokens.mapInArrow(
         encode, "part INT, doc_id BIGINT, size BIGINT, bits BINARY, checkpoints ARRAY<BIGINT>"
     )
-    ordered = coded.repartition("part").sortWithinPartitions("part", "doc_id")
+    # one part for each task, so that files are about equally large and named in order
+    ordered = coded.repartitionById(parts, F.col("part")).sortWithinPartitions("part", "doc_id")
     ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.option("compression", "none").parquet(
         f"{path}/blocks"
     )
