@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.payload import TOMBSTONE, VALID, json_cents, json_fields, json_text, payload_classification
-from tidewater.functions.text import normal_form, utc_date, utf8_text
+from tidewater.functions.payload import (
+    TOMBSTONE,
+    VALID,
+    json_cents,
+    json_fields,
+    json_text,
+    json_whole,
+    payload_classification,
+)
+from tidewater.functions.text import is_blank, normal_form, utc_date, utf8_text
 
 _POSITION = ("timestamp", "partition", "offset")
 #: Payload fields of orders, payments and addresses.
-_FIELDS = ("orderId", "paymentId", "status", "amount", "addressLine1", "city", "postCode")
+_FIELDS = ("orderId", "userId", "paymentId", "status", "amount", "addressLine1", "city", "postCode")
 
 
-def _parsed(log: DataFrame, topic: str) -> DataFrame:
-    """Messages of ``topic`` with their payload ``status`` and parsed ``payload``."""
+def parsed_messages(log: DataFrame, topic: str, fields: tuple[str, ...] = _FIELDS) -> DataFrame:
+    """Messages of ``topic`` with their payload ``status`` and the ``fields`` of their ``payload``."""
     rows = log.where(F.col("topic") == F.lit(topic))
     return rows.withColumn("status", payload_classification(F.col("value"))["status"]).withColumn(
         "payload",
         F.when(
             F.col("status") == VALID,
-            json_fields(F.col("value").cast("string"), ", ".join(f"{name} VARIANT" for name in _FIELDS)),
+            json_fields(F.col("value").cast("string"), ", ".join(f"{name} VARIANT" for name in fields)),
         ),
     )
 
@@ -47,11 +55,11 @@ def order_payments(log: DataFrame, order_topic: str, payment_topic: str) -> Data
     """
     payload = F.col("payload")
     orders = _latest(
-        _parsed(log, order_topic), "orderId",
+        parsed_messages(log, order_topic), "orderId",
         order_status=json_text(payload["status"]), order_amount=json_cents(payload["amount"]),
     ).withColumnRenamed("id", "order_id")
     payments = _latest(
-        _parsed(log, payment_topic), "paymentId",
+        parsed_messages(log, payment_topic), "paymentId",
         order_id=json_text(payload["orderId"]), state=json_text(payload["status"]),
         amount=json_cents(payload["amount"]),
     )
@@ -74,6 +82,12 @@ def order_payments(log: DataFrame, order_topic: str, payment_topic: str) -> Data
     )
 
 
+def _address() -> Column:
+    """The address in a parsed payload."""
+    payload = F.col("payload")
+    return F.struct(*(json_text(payload[f]).alias(f) for f in ("addressLine1", "city", "postCode")))
+
+
 def address_periods(log: DataFrame, topic: str) -> DataFrame:
     """Every address of every key and the period in which it applied.
 
@@ -81,12 +95,10 @@ def address_periods(log: DataFrame, topic: str) -> DataFrame:
     Repeats are dropped within each day of a key first, so that only changes
     and one row a day reach the window over a key's whole history.
     """
-    payload = F.col("payload")
-    address = F.struct(*(json_text(payload[f]).alias(f) for f in ("addressLine1", "city", "postCode")))
     states = (
-        _parsed(log, topic)
+        parsed_messages(log, topic)
         .where(F.col("key").isNotNull() & F.col("status").isin(VALID, TOMBSTONE))
-        .withColumn("address", F.when(F.col("status") == VALID, address))
+        .withColumn("address", F.when(F.col("status") == VALID, _address()))
         .groupBy("key", "timestamp")
         .agg(F.max(F.struct("partition", "offset", "address")).alias("m"))
         .select("key", "timestamp", "m.address", utc_date("timestamp").alias("day"))
@@ -109,6 +121,58 @@ def address_periods(log: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def addresses_at_order(log: DataFrame, order_topic: str, address_topic: str) -> DataFrame:
+    """The address that applied to each order's user when the order was placed.
+
+    An order's first message says when that was.  Orders and addresses are
+    sorted together within each day of a user.  Only the last address of a day
+    is carried to later days, so a user with very many orders is spread over
+    their days.
+    """
+    order_id = json_text(F.col("payload.orderId"))
+    user_id = json_whole(F.col("payload.userId"))
+    orders = (
+        parsed_messages(log, order_topic)
+        .where((F.col("status") == VALID) & ~is_blank(order_id))
+        .groupBy(order_id.alias("order_id"))
+        .agg(F.min(F.struct(*_POSITION, user_id.alias("user_id"))).alias("m"))
+        .select("order_id", "m.user_id", "m.timestamp")
+        # an order without a user gets a key of its own, which no address has
+        .withColumn("key", F.coalesce(F.col("user_id").cast("string"), F.concat(F.lit("order "), "order_id")))
+    )
+    sent = F.struct(
+        F.when(F.col("status") == VALID, F.struct(_address().alias("address"), F.col("timestamp").alias("sent_at"))).alias("s")
+    )
+    addresses = (
+        parsed_messages(log, address_topic)
+        .withColumn("key", F.col("key").cast("string"))
+        .where(F.col("key").rlike("^-?[0-9]+$") & F.col("status").isin(VALID, TOMBSTONE))
+        .select("key", *_POSITION, sent.alias("state"))
+    )
+    both = addresses.unionByName(orders, allowMissingColumns=True).withColumn("day", utc_date("timestamp"))
+    # addresses sent at the moment of an order come before it
+    in_order = Window.partitionBy("key", "day").orderBy(
+        "timestamp", F.col("order_id").isNotNull(), "partition", "offset"
+    )
+    placed = both.withColumn("today", F.last("state", ignorenulls=True).over(in_order)).where("order_id IS NOT NULL")
+    earlier = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        both.groupBy("key", "day")
+        .agg(F.max(F.when(F.col("order_id").isNull(), F.struct(*_POSITION, "state"))).alias("last"))
+        .select("key", "day", F.last("last.state", ignorenulls=True).over(earlier).alias("before"))
+    )
+    applied = F.coalesce("today", "before")["s"]
+    return placed.join(days, ["key", "day"]).select(
+        "order_id",
+        "user_id",
+        F.col("timestamp").alias("ordered_at"),
+        applied["address"]["addressLine1"].alias("addressLine1"),
+        applied["address"]["city"].alias("city"),
+        applied["address"]["postCode"].alias("postCode"),
+        applied["sent_at"].alias("address_sent_at"),
+    )
+
+
 def deleted_keys(log: DataFrame, topic: str) -> DataFrame:
     """Keys (as text) whose latest message in ``topic`` is a deletion marker."""
     return (
