@@ -180,6 +180,18 @@ def above_cursor(cursors: dict[int, int | None], offset: Column | None = None) -
     return cond
 
 
+def before_first(first: dict[int, int], offset: Column) -> Column:
+    """Literal filter: offsets below the ``first`` one that each partition still has.
+
+    Partitions that have none keep every message.  Like :func:`above_cursor`,
+    it is pushed down to Parquet scans.
+    """
+    cond = ~F.col("partition").isin(list(first)) if first else F.lit(True)
+    for p, kept in sorted(first.items()):
+        cond = cond | ((F.col("partition") == F.lit(p)) & (offset < F.lit(kept)))
+    return cond
+
+
 def cursor_dict(offset_map: dict | None) -> dict[int, int]:
     """A control map as {partition: consumed-through offset} (non-negative only)."""
     out: dict[int, int] = {}
