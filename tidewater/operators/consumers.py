@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import normal_form
+from tidewater.operators.lag import messages_above
 from tidewater.operators.raw import earliest_landings, with_offset_number
 from tidewater.operators.sizing import small_side
 from tidewater.schemas import ACK_COLUMNS
@@ -131,8 +132,7 @@ def downstream_lag(acks: DataFrame, raw: DataFrame, control: DataFrame) -> DataF
 
     Every (control, consumer, partition) seen in the acks is reported, even
     when none of its acks carries an offset.  Raw messages are counted once
-    per position; they are joined to the cursor rows of their topic and
-    partition, which number consumers per partition.
+    per position, by :func:`~tidewater.operators.lag.messages_above`.
     """
     seen = (
         acks.distinct()
@@ -148,27 +148,22 @@ def downstream_lag(acks: DataFrame, raw: DataFrame, control: DataFrame) -> DataF
             "left",
         )
     )
-    messages = (
-        with_offset_number(raw)
-        .where(F.col("offset_num").isNotNull())
-        .select("topic", "partition", "offset_num")
-        .distinct()
-    )
-    # One cursor row per consumer partition: broadcast after a size check so a
-    # hot topic partition never meets a shuffle join keyed on (topic, partition).
-    pending = (
-        messages.join(small_side(cursors.where(F.col("topic").isNotNull())), ["topic", "partition"])
-        .where(F.col("acked_offset").isNull() | (F.col("offset_num") > F.col("acked_offset")))
-        .groupBy("control_id", "consumer", "partition")
-        .agg(F.count(F.lit(1)).alias("unacked_messages"))
-    )
-    return cursors.join(pending, ["control_id", "consumer", "partition"], "left").select(
+    messages = with_offset_number(raw).select("topic", "partition", F.col("offset_num").alias("offset"))
+    named = cursors.where(F.col("topic").isNotNull())
+    pending = messages_above(messages, named.withColumnRenamed("acked_offset", "cursor"))
+    return cursors.join(
+        pending,
+        (cursors["topic"] == pending["topic"])
+        & (cursors["partition"] == pending["partition"])
+        & cursors["acked_offset"].eqNullSafe(pending["cursor"]),
+        "left",
+    ).select(
         "control_id",
         "consumer",
-        "partition",
+        cursors["partition"],
         "acked_offset",
         "last_acked_at",
-        F.coalesce("unacked_messages", F.lit(0)).cast("bigint").alias("unacked_messages"),
+        F.coalesce("above", F.lit(0)).cast("bigint").alias("unacked_messages"),
     )
 
 

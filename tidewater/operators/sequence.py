@@ -27,7 +27,7 @@ _PART = ["topic", "partition"]
 _BLOCK = ["topic", "partition", "block"]
 
 
-def _blocked_positions(messages: DataFrame, columns: list[str], block_bits: int) -> DataFrame:
+def blocked_positions(messages: DataFrame, columns: list[str], block_bits: int) -> DataFrame:
     """Distinct log positions with ``columns``, partitioned by block.
 
     The explicit null filters make every branch built on these rows plan the
@@ -54,7 +54,7 @@ def late_messages(
     ``prior_max_timestamp`` is that latest earlier time; ``lateness_seconds``
     the difference in whole seconds, rounded down.
     """
-    rows = _blocked_positions(messages, ["timestamp"], block_bits)
+    rows = blocked_positions(messages, ["timestamp"], block_bits)
     in_block = Window.partitionBy(*_BLOCK).orderBy("offset").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -95,7 +95,7 @@ def offset_gaps(messages: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     from the in-block window; gaps that cross a block boundary come from the
     block summaries alone, so no row is joined back.
     """
-    rows = _blocked_positions(messages, [], block_bits)
+    rows = blocked_positions(messages, [], block_bits)
     in_block = Window.partitionBy(*_BLOCK).orderBy("offset")
     inner = (
         rows.withColumn("prev", F.lag("offset").over(in_block))
@@ -137,7 +137,7 @@ def backfill_schedule(
     its partition (a suffix minimum, computed blockwise like the other
     scans).  Runs are ``first_run + r * interval`` for r in 0..runs-1.
     """
-    rows = _blocked_positions(messages, ["timestamp"], block_bits)
+    rows = blocked_positions(messages, ["timestamp"], block_bits)
     suffix_in_block = Window.partitionBy(*_BLOCK).orderBy(F.col("offset").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
