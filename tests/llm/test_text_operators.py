@@ -32,7 +32,7 @@ from tidewater.llm.word_tokens import WordTokenizer
 FOLDER = os.environ["TOKENIZER_DIR"]
 WORDS = f"{FOLDER}/word_bpe_49k.json"
 RANKS = f"{FOLDER}/byte_bpe_50k.tiktoken"
-ODD = [None, "", " \n", "a", "a\x00b", "<|endoftext|> x", "Ünï̈ J̌. don't 12½", "the end " * 3000, "x" * 9000]
+ODD = [None, "", " \n", "a", "İ. I", "a\x00b", "<|endoftext|> x", "Ünï̈ J̌. don't 12½", "the end " * 3000, "x" * 9000]
 
 
 def table(spark, texts):

@@ -9,7 +9,9 @@ ones that were not seen before, and numpy puts the ids back into text order.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +20,24 @@ import pyarrow.compute as pc
 #: Joins words into one input of the tokenizer; always a token of its own.
 SEPARATOR = "\x00"
 WORDS_PER_INPUT = 50
+#: Words without combining marks and without the dotted capital I, which becomes two characters.
+LATIN = r"^[\x00-\x{12F}\x{131}-\x{17F}]*$"
 
 
-def _split(word: str) -> tuple[str, str]:
-    """A word as (stem, closing punctuation) that are encoded independently.
+def _split(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Words as stems and closing punctuation that are encoded independently.
 
     Such tokenizers fold case and end a token where letters end, so many
-    written forms share one stem.  Case is folded here for ASCII words only:
-    elsewhere folding and Unicode composition may depend on each other.
+    written forms share one stem.  Case is folded here for words of Latin
+    letters only: elsewhere folding and Unicode composition may depend on each
+    other.
     """
-    if "<|" in word:
-        return word, ""
-    folded = word.lower() if word.isascii() else word
-    stem = folded.rstrip(".,!?;:")
-    return (stem, folded[len(stem) :]) if stem[-1:].isalpha() else (folded, "")
+    latin = pc.and_not(pc.match_substring_regex(words, LATIN), pc.match_substring(words, "<|"))
+    folded = pc.if_else(latin, pc.utf8_lower(words), words)
+    stems = pc.ascii_rtrim(folded, characters=punctuation)
+    split = pc.and_(pc.and_(latin, pc.utf8_is_alpha(pc.utf8_slice_codeunits(stems, -1))), pc.not_equal(stems, folded))
+    closing = pc.struct_field(pc.extract_regex(folded, f"(?P<c>[{re.escape(punctuation)}]*)$"), "c")
+    return pc.if_else(split, stems, folded), pc.if_else(split, closing, "")
 
 
 class WordTokenizer:
@@ -41,7 +47,7 @@ class WordTokenizer:
     cache starts afresh, which costs time but changes no result.
     """
 
-    def __init__(self, path: str, cache_words: int = 1_000_000):
+    def __init__(self, path: str, cache_words: int = 2_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -77,25 +83,25 @@ class WordTokenizer:
         ends = np.flatnonzero(flat == self.separator)
         return np.diff(ends, prepend=-1) - 1, flat[flat != self.separator]
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: pa.Array) -> None:
         """Remember the ids of ``words``, none of which is known."""
-        for word in (w for w in words if SEPARATOR in w):
+        odd = pc.match_substring(words, SEPARATOR)
+        for word in words.filter(odd).to_pylist():
             ids = np.array(self._ids(word), np.uint32)
             self._add(pa.array([word]), np.array([len(ids)]), ids)
-        plain = [w for w in words if SEPARATOR not in w]
-        pairs = [_split(w) for w in plain]
-        parts = pa.array(list(dict.fromkeys(p for pair in pairs for p in pair)), pa.string())
+        plain = words.filter(pc.invert(odd))
+        stems, closing = _split(plain)
+        parts = pc.unique(pa.concat_arrays([stems, closing]))
         entries = self._find(parts)
         if (unknown := entries < 0).any():
             new, first = parts.filter(pa.array(unknown)), len(self.words)
             self._add(new, *self._encode_words(new.to_pylist()))
             entries[unknown] = first + np.arange(len(new))
-        composed = [(w, pair) for w, pair in zip(plain, pairs) if pair != (w, "")]
-        if composed:
-            both = pa.array([p for _, pair in composed for p in pair], pa.string())
-            ids, ends = self._gather(entries[pc.index_in(both, parts).to_numpy()])
-            sizes = np.diff(ends[1::2], prepend=0)
-            self._add(pa.array([w for w, _ in composed]), sizes, ids)
+        composed = pc.not_equal(plain, stems)
+        if pc.any(composed).as_py():
+            both = [pc.index_in(part.filter(composed), parts).to_numpy() for part in (stems, closing)]
+            ids, ends = self._gather(entries[np.stack(both, axis=1).ravel()])
+            self._add(plain.filter(composed), np.diff(ends[1::2], prepend=0), ids)
 
     def _find(self, words: pa.Array) -> np.ndarray:
         """Places of ``words`` in the cache, -1 for those that are not in it."""
@@ -120,7 +126,7 @@ class WordTokenizer:
         entries = self._find(coded.dictionary)
         if (unknown := entries < 0).any():
             new, first = coded.dictionary.filter(pa.array(unknown)), len(self.words)
-            self._learn(new.to_pylist())
+            self._learn(new)
             entries[unknown] = first + pc.index_in(new, self.words.slice(first)).to_numpy()
         ids, ends = self._gather(entries[coded.indices.to_numpy()])
         offsets = words.offsets.to_numpy()
