@@ -20,7 +20,7 @@ import datetime as dt
 import json
 import sys
 
-from tidewater.plans import consumers, cursors, documents, ingest, raw_reports, topic_reports
+from tidewater.plans import consumers, cursors, documents, entities, ingest, raw_reports, topic_reports
 from tidewater.schemas import AUDIT_DDL
 from tidewater.session import build_session
 from tidewater.sinks import AppendLog, ControlStore, RawTable, Storage
@@ -49,6 +49,10 @@ REPORTS = {
     "ack_cursor_resets": consumers.ack_cursor_resets,
     "consumer_catchup_estimate": consumers.consumer_catchup_estimate,
     "document_tag_counts": documents.document_tag_counts,
+    "order_payment_reconciliation": entities.order_payment_reconciliation,
+    "order_delivery_addresses": entities.order_delivery_addresses,
+    "device_outages": entities.device_outages,
+    "stock_cover": entities.stock_cover,
 }
 
 
