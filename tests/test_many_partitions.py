@@ -53,3 +53,8 @@ def test_audit_record_of_a_pending_batch(spark, source, scratch, place):
     record = control_jobs.batch_audit(spark, f"{scratch}/tables", "t_ETL", DAY, audit_path=f"{scratch}/audit").first()
     assert record["kafka_data_count"] == len(UNREAD)
     assert record["from_offset"] == {str(p): 5 if p < PARTITIONS - 2 else 3 for p in range(PARTITIONS)}
+
+
+def test_commit_moves_every_cursor(spark, source, place):
+    committed = control_jobs.commit_batch(spark, source, place[0], "t_ETL", DAY).first()
+    assert committed["till_offset"] == {str(p): 6 for p in range(PARTITIONS)}
