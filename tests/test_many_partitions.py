@@ -58,3 +58,13 @@ def test_audit_record_of_a_pending_batch(spark, source, scratch, place):
 def test_commit_moves_every_cursor(spark, source, place):
     committed = control_jobs.commit_batch(spark, source, place[0], "t_ETL", DAY).first()
     assert committed["till_offset"] == {str(p): 6 for p in range(PARTITIONS)}
+
+
+def test_expired_messages_come_back(spark, source, place):
+    store, storage = place
+    shared = storage.raw_table(spark, {"raw_table_name": "raw.shared", "raw_table_path": "/shared"})
+    rows = [("k", "{}", "t", p, str(o), None, DAY) for p in range(PARTITIONS + 1) for o in (2, 5)]
+    shared.append(spark.createDataFrame(rows, RAW_DDL).coalesce(1))
+    found = recovery.recover_expired(spark, source, store, shared, "raw.shared", DAY, storage)
+    # the log has offset 5 of all partitions but the last, of which it has nothing
+    assert positions(found) == [(PARTITIONS - 2, 2), (PARTITIONS - 1, 2), (PARTITIONS, 2), (PARTITIONS, 5)]
