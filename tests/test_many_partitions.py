@@ -68,3 +68,11 @@ def test_expired_messages_come_back(spark, source, place):
     found = recovery.recover_expired(spark, source, store, shared, "raw.shared", DAY, storage)
     # the log has offset 5 of all partitions but the last, of which it has nothing
     assert positions(found) == [(PARTITIONS - 2, 2), (PARTITIONS - 1, 2), (PARTITIONS, 2), (PARTITIONS, 5)]
+
+
+def test_rerun_after_a_crash_lands_nothing_twice(spark, source, place):
+    store, storage = place
+    control = store.lookup("t", "ETL")
+    ingest.land_batch(spark, source, control, DAY, purge=False, storage=storage)  # and no commit
+    ingest.ingest_topic(spark, source, store, "t", "ETL", DAY, purge=False, storage=storage)
+    assert positions(storage.raw_table(spark, control).rows()) == UNREAD
