@@ -76,3 +76,15 @@ def test_rerun_after_a_crash_lands_nothing_twice(spark, source, place):
     ingest.land_batch(spark, source, control, DAY, purge=False, storage=storage)  # and no commit
     ingest.ingest_topic(spark, source, store, "t", "ETL", DAY, purge=False, storage=storage)
     assert positions(storage.raw_table(spark, control).rows()) == UNREAD
+
+
+def test_stream_lands_each_message_once(spark, source, scratch, place):
+    store, storage = place
+    control = store.lookup("t", "ETL")
+    for checkpoint in ("first", "again"):  # the second stream reads everything after the cursor anew
+        store.save(store.frame(control))
+        streaming.ingest_stream(
+            spark, source, store, "t", "ETL", f"{scratch}/{checkpoint}", storage=storage
+        ).awaitTermination()
+    start = {int(p): c for p, c in CURSORS.items()}
+    assert positions(streaming.landed_by_stream(storage.raw_table(spark, control), "t", start)) == UNREAD
