@@ -88,3 +88,10 @@ def test_stream_lands_each_message_once(spark, source, scratch, place):
         ).awaitTermination()
     start = {int(p): c for p, c in CURSORS.items()}
     assert positions(streaming.landed_by_stream(storage.raw_table(spark, control), "t", start)) == UNREAD
+
+
+def test_append_lands_the_batch(spark, source, place):
+    store, storage = place
+    control = store.lookup("t", "ETL")
+    raw = storage.raw_table(spark, control)
+    assert positions(raw_maintenance.append_batch(spark, source, control, raw, DAY)) == UNREAD
