@@ -95,3 +95,12 @@ def test_append_lands_the_batch(spark, source, place):
     control = store.lookup("t", "ETL")
     raw = storage.raw_table(spark, control)
     assert positions(raw_maintenance.append_batch(spark, source, control, raw, DAY)) == UNREAD
+
+
+def test_replay_from_a_point_in_time(spark, source, place):
+    store, storage = place
+    later = DAY + dt.timedelta(days=1)  # no message is as late, so only unread ones are due
+    assert positions(recovery.replay_group(spark, source, store, "ETL", later, later, storage)) == UNREAD
+    assert positions(recovery.replay_group(spark, source, store, "ETL", DAY, later, storage)) == [
+        (p, o) for p in range(PARTITIONS) for o in range(3, 7)
+    ]
