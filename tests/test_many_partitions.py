@@ -104,3 +104,9 @@ def test_replay_from_a_point_in_time(spark, source, place):
     assert positions(recovery.replay_group(spark, source, store, "ETL", DAY, later, storage)) == [
         (p, o) for p in range(PARTITIONS) for o in range(3, 7)
     ]
+
+
+def test_snapshot_keeps_repeated_rows(spark, source, place):
+    store, storage = place
+    snapshot = raw_maintenance.snapshot_batch(spark, source, store.lookup("t", "ETL"), storage=storage)
+    assert positions(snapshot) == sorted(UNREAD + UNREAD)

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tidewater.operators.envelope import decode_envelope, stamp_processed
 from tidewater.operators.control import find_control, merge_fields
 from tidewater.operators.entities import deleted_keys
-from tidewater.operators.offsets import above_cursor, cursor_dict, offset_ranges
+from tidewater.operators.offsets import cursor_dict, offset_ranges, rows_above_cursor
 from tidewater.plans.ingest import RANGES_DDL, landing_date, read_batch, stage_snapshot
 from tidewater.sinks.control_store import ControlStore
 from tidewater.sinks.raw_table import RawTable
 from tidewater.sinks.storage import Storage
-from tidewater.sources.topics import TopicSource, read_log, topic_rows, topic_scan
+from tidewater.sources.topics import TopicSource, topic_rows, topic_scan
 
 log = logging.getLogger(__name__)
 
@@ -82,10 +82,8 @@ def snapshot_batch(
     otherwise one row per log position.  The batch is counted from the copy.
     """
     if every_row and not source.is_broker:
-        batch = read_log(spark, source).where(
-            (F.col("topic") == F.lit(control["topic_name"]))
-            & above_cursor(cursor_dict(control.get("till_offset")))
-        )
+        delivered = topic_rows(spark, source, control["topic_name"])
+        batch = rows_above_cursor(delivered, cursor_dict(control.get("till_offset")))
     else:
         batch = read_batch(spark, source, control)
     snapshot = stage_snapshot(spark, batch, storage.snapshot_path(control))
