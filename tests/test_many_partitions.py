@@ -110,3 +110,6 @@ def test_snapshot_keeps_repeated_rows(spark, source, place):
     store, storage = place
     snapshot = raw_maintenance.snapshot_batch(spark, source, store.lookup("t", "ETL"), storage=storage)
     assert positions(snapshot) == sorted(UNREAD + UNREAD)
+def test_scan_from_a_start_offset_for_each_partition(spark, source):
+    starts = {int(p): c + 1 for p, c in CURSORS.items()}
+    assert positions(topic_scan_from_offsets(spark, source, "t", starts)) == UNREAD
