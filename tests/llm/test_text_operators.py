@@ -263,3 +263,10 @@ def test_unigram_counts_equal_the_library():
     _, tokens = trie.count_texts(pa.array(texts))
     words = [[unigram_counts.SPACE + w for w in (t or "").split()] for t in texts]
     assert tokens.tolist() == [sum(len(library.encode(w).ids) for w in text) for text in words]
+
+
+def test_language_training_collects_only_the_buckets_in_use(spark):
+    row = spark.createDataFrame([("one two",)], "text STRING").select(language_id._features("text").alias("shares"))
+    shares = row.first()["shares"]
+    assert len(shares) < 200
+    assert abs(np.frombuffer(shares, language_id.SHARE)["share"].sum() - 1) < 1e-5

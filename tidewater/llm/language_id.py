@@ -24,6 +24,8 @@ from tidewater.operators.sizing import small_side
 
 BUCKETS = 1 << 13
 NGRAMS = (2, 3, 4)
+#: One bucket of a text and its share among the text's n-grams.
+SHARE = np.dtype([("bucket", "<u2"), ("share", "<f4")])
 #: Language of texts without a letter.
 UNDETERMINED = "und"
 
@@ -53,12 +55,15 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @F.arrow_udf(BinaryType())
 def _features(texts: pa.Array) -> pa.Array:
-    """Share of each bucket among a text's n-grams, as 32-bit floats."""
+    """The buckets that a text has, with their shares among its n-grams (:data:`SHARE`)."""
     rows = []
     for part in text_slices([pa.record_batch([pc.fill_null(texts, "")], names=["text"])], 0):
         for i in range(part.num_rows):
             counts = np.bincount(_ngrams(part.column(0).slice(i, 1))[0], minlength=BUCKETS)
-            rows.append((counts / max(1, counts.sum())).astype(np.float32).tobytes())
+            found = np.flatnonzero(counts)
+            shares = np.empty(len(found), SHARE)
+            shares["bucket"], shares["share"] = found, counts[found] / max(1, counts.sum())
+            rows.append(shares.tobytes())
     return pa.array(rows, pa.binary())
 
 
@@ -132,8 +137,8 @@ def train(
     """Fit a model on at most ``per_language`` rows of each language.
 
     Rows without a text or a language are left out, the sample is the rows
-    with the smallest hashes of ``id_col``.  The driver sees the n-gram
-    shares of the sample, ``BUCKETS`` floats a row.  One row in five is held
+    with the smallest hashes of ``id_col``.  The driver gets the n-gram
+    shares of the sample and holds them once, as ``BUCKETS`` floats a row.  One row in five is held
     back to calibrate the scores: one factor sharpens or flattens them, and
     the limits for acceptance lie well below the scores of right answers.  Without labelled texts the model knows no language but ``und``
     and accepts every text with a letter.
@@ -162,7 +167,10 @@ def train(
     if not sample:
         return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1)), np.zeros(1), np.zeros((BUCKETS, 1)), 0.0)
     languages = sorted({r["language"] for r in sample})
-    shares = np.stack([np.frombuffer(r["shares"], np.float32) for r in sample])
+    shares = np.zeros((len(sample), BUCKETS), np.float32)
+    for row, r in zip(shares, sample):
+        found = np.frombuffer(r["shares"], SHARE)
+        row[found["bucket"]] = found["share"]
     truth = np.array([languages.index(r["language"]) for r in sample])
     held = np.arange(len(sample)) % 5 == 4 if len(sample) >= 10 else np.ones(len(sample), bool)
     learn = np.flatnonzero(~held) if len(sample) >= 10 else np.arange(len(sample))
@@ -188,7 +196,7 @@ def train(
     # averaging is linear, so each bucket has its scores once and for all
     scores = embeddings @ weights
     means = shares[held] @ scores
-    frequency = np.stack([shares[learn][truth[learn] == k].sum(axis=0) for k in range(len(languages))], axis=1)
+    frequency = np.stack([shares[learn[truth[learn] == k]].sum(axis=0) for k in range(len(languages))], axis=1)
     frequency = frequency / np.maximum(1, frequency.sum(axis=0)) + 0.01 / BUCKETS
     usual = np.log(frequency * BUCKETS)
 
