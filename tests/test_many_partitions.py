@@ -82,7 +82,7 @@ def test_stream_lands_each_message_once(spark, source, scratch, place):
     store, storage = place
     control = store.lookup("t", "ETL")
     for checkpoint in ("first", "again"):  # the second stream reads everything after the cursor anew
-        store.save(store.frame(control))
+        store.replace(store.frame(control))
         streaming.ingest_stream(
             spark, source, store, "t", "ETL", f"{scratch}/{checkpoint}", storage=storage
         ).awaitTermination()
